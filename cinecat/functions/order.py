@@ -75,3 +75,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+_LONG_SPAN = 2**64
+_LONG_OFFSET = 2**63
+
+
+def pack_long_pair(major: str | Column, minor: str | Column) -> Column:
+    """An exact DECIMAL(38,0) key ordering two longs (major, minor) lexicographically.
+
+    minor is shifted into [0, 2^64); major must stay within +-2^60, which holds for
+    microsecond timestamps, so the key stays below 10^38.
+    """
+    shifted = col_of(minor).cast(_KEY) + F.lit(str(_LONG_OFFSET)).cast(_KEY)
+    return (col_of(major).cast(_KEY) * F.lit(str(_LONG_SPAN)).cast(_KEY) + shifted).cast(_KEY)
+
