@@ -4,7 +4,6 @@ saved crawl state (seen_urls) under a tables folder."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinecat.operators import extract, fetch, links
 from cinecat.schema import SEEN_URLS_SCHEMA
