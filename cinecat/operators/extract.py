@@ -166,15 +166,20 @@ def _finish_field(name: str) -> Column:
     return (expr.otherwise(null) if expr is not None else null).alias(name)
 
 
+def finished_records(raw: DataFrame) -> DataFrame:
+    """Records assembled from the raw stage's output, one row per extracted page row."""
+    ok = raw.filter(F.col("error").isNull())
+    cols = [F.col("page_id"), F.col("url")] + [_finish_field(f) for f in EXTRACTED_FIELDS[2:-1]] + [F.col("source")]
+    return ok.select(*cols)
+
+
 def extract_records(pages: DataFrame, sources: list[str] | None = None) -> DataFrame:
     """One cleaned record per distinct detail page_id of the given sites (all four by default).
 
     Replayed deliveries of a page are extracted like any row and collapse afterwards; this
     avoids shuffling whole page bodies just to deduplicate them.
     """
-    raw = raw_records(pages, sources).filter(F.col("error").isNull())
-    cols = [F.col("page_id"), F.col("url")] + [_finish_field(f) for f in EXTRACTED_FIELDS[2:-1]] + [F.col("source")]
-    return raw.select(*cols).distinct()
+    return finished_records(raw_records(pages, sources)).distinct()
 
 
 def extraction_errors(pages: DataFrame) -> DataFrame:

@@ -66,15 +66,19 @@ def upsert_movie_catalog(spark: SparkSession, tables_dir: str, catalog_dir: str
     """
     root = catalog_dir or run_dir(spark, "catalog")
     admitted = catalog.admitted_versions(_records(spark, tables_dir))
-    current = versioned.read_current(spark, f"{root}/catalog", catalog_schema(spark))
-    ledger = versioned.read_current(spark, f"{root}/ledger", ledger_schema())
+    return merge_into_catalog(spark, admitted, root)
+
+
+def merge_into_catalog(spark: SparkSession, admitted: DataFrame, root: str) -> DataFrame:
+    """Merge admitted versions into the catalog at root; catalog and ledger commit together."""
+    current = versioned.read_current(spark, root, catalog_schema(), "catalog")
+    ledger = versioned.read_current(spark, root, ledger_schema(), "ledger")
     merged, new_ledger = catalog.merge_catalog(current, ledger, admitted)
-    versioned.commit(new_ledger, f"{root}/ledger")
-    path = versioned.commit(merged, f"{root}/catalog")
-    return spark.read.parquet(path)
+    version = versioned.commit_tables({"catalog": merged, "ledger": new_ledger}, root)
+    return spark.read.parquet(f"{version}/catalog")
 
 
-def catalog_schema(spark: SparkSession):
+def catalog_schema():
     from pyspark.sql import types as T
 
     return T.StructType(

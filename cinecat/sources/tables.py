@@ -27,9 +27,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table's files as a stream; files landing later are picked up by later batches."""
+def read_stream(spark: SparkSession, folder: str, name: str, glob: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table's files in folder as a stream; files landing later join later batches.
+
+    glob restricts the files taken from folder, e.g. "fetched_pages.parquet" to stream one
+    table's file out of a folder holding several tables.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
+
+
+def stream_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Stream the table stored as base/<name>.parquet."""
+    return read_stream(spark, base, name, glob=f"{name}.parquet")

@@ -1,8 +1,10 @@
-"""Atomic replacement of a Parquet table by numbered versions.
+"""Atomic replacement of Parquet tables by numbered versions.
 
-A table root holds folders v=1, v=2, ...; a version is visible once Spark's job commit has
-written its _SUCCESS marker, so readers never see a half-written table. Replacing the table
-writes the next version. Older versions stay until an operator removes them.
+A root folder holds versions v=1, v=2, ...; each version holds one or more named tables
+and becomes visible only when its _committed marker has been written, after every table
+in it. Readers take the newest committed version, so they never see a half-written state,
+and tables committed together (a catalog and its ledger) always change together. Older
+versions stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v=(\d+)$")
+_MARKER = "_committed"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -21,39 +24,49 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _listed(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
         return []
     out = []
     for status in fs.listStatus(hroot):
         m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(m.group(1)))
+        if m:
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), f"{_MARKER}/_SUCCESS")
+            out.append((int(m.group(1)), bool(fs.exists(marker))))
     return sorted(out)
 
 
-def current_path(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest committed version, or None when the table has none."""
-    versions = _versions(spark, root)
-    return f"{root.rstrip('/')}/v={versions[-1]}" if versions else None
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest committed version, or None."""
+    done = [n for n, ok in _listed(spark, root) if ok]
+    return f"{root.rstrip('/')}/v={done[-1]}" if done else None
 
 
-def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The newest committed version, or an empty table with the schema."""
-    path = current_path(spark, root)
+def current_path(spark: SparkSession, root: str, name: str = "data") -> str | None:
+    version = current_version(spark, root)
+    return f"{version}/{name}" if version else None
+
+
+def read_current(spark: SparkSession, root: str, schema: StructType, name: str = "data") -> DataFrame:
+    """The named table of the newest committed version, or an empty table with the schema."""
+    path = current_path(spark, root, name)
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
+def commit_tables(tables: dict[str, DataFrame], root: str) -> str:
+    """Write the tables as the next version under root; return the version folder."""
+    spark = next(iter(tables.values())).sparkSession
+    taken = [n for n, _ in _listed(spark, root)]
+    version = f"{root.rstrip('/')}/v={max(taken + [0]) + 1}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{version}/{name}")
+    spark.createDataFrame([], "committed boolean").write.mode("errorifexists").parquet(f"{version}/{_MARKER}")
+    return version
+
+
 def commit(df: DataFrame, root: str) -> str:
-    """Write df as the next version of the table at root and return its path."""
-    spark = df.sparkSession
-    versions = _versions(spark, root)
-    fs, hroot = _fs(spark, root)
-    taken = [int(m.group(1)) for s in (fs.listStatus(hroot) if fs.exists(hroot) else []) if (m := _VERSION.match(s.getPath().getName()))]
-    n = max(taken + versions + [0]) + 1
-    path = f"{root.rstrip('/')}/v={n}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    """Write df as the single table of the next version; return the table's path."""
+    return f"{commit_tables({'data': df}, root)}/data"
