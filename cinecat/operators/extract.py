@@ -111,6 +111,19 @@ def raw_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 # ---- Spark side ---------------------------------------------------------------------------
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give the Python stage at least one partition per core.
+
+    Parsing HTML is CPU-bound Python, so a scan with fewer partitions than cores (one large
+    row group, a small micro-batch) would leave cores idle. Large inputs already arrive in
+    many splits and are not reshuffled; a stream is spread in every micro-batch.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df.repartition(target)
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def site_of(url: str | Column = "url") -> Column:
     """The site whose detail-page pattern the URL matches, or NULL."""
     u = F.col(url) if isinstance(url, str) else url
@@ -133,7 +146,8 @@ def detail_pages(pages: DataFrame, sources: list[str] | None = None) -> DataFram
 def raw_records(pages: DataFrame, sources: list[str] | None = None) -> DataFrame:
     """Selector texts and block HTML per detail page (one row per fetched row)."""
     ship_package(pages.sparkSession)
-    return detail_pages(pages, sources).select("page_id", "url", "source", "html").mapInArrow(raw_extract, _RAW_SCHEMA)
+    selected = spread(detail_pages(pages, sources).select("page_id", "url", "source", "html"))
+    return selected.mapInArrow(raw_extract, _RAW_SCHEMA)
 
 
 def _finish_field(name: str) -> Column:
@@ -198,7 +212,7 @@ def link_rows(list_pages: DataFrame) -> DataFrame:
     list_pages needs page_id, url, html, link_selectors, source, link_prefix and fetched_at.
     """
     ship_package(list_pages.sparkSession)
-    prepared = list_pages.select(
+    prepared = spread(list_pages).select(
         "page_id", "url", "html", "link_selectors", "source", "link_prefix",
         F.unix_micros("fetched_at").alias("fetched_us"),
     )
