@@ -68,11 +68,16 @@ def genre_count_stream(records: DataFrame) -> DataFrame:
     return genres.groupBy("genre").agg(F.count(F.lit(1)).alias("n"))
 
 
+def utc_hour(ts: str) -> F.Column:
+    """The timestamp truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
+
+
 def hourly_fetch_stream(pages: DataFrame) -> DataFrame:
     """Fetches per (hour, host, status class); late pages count in their own hour."""
     unique = unique_pages(pages.select("page_id", "url", "fetched_at", "status"))
     keyed = unique.select(
-        F.date_trunc("hour", "fetched_at").alias("hour"), url_host("url").alias("host"), status_class().alias("status_class")
+        utc_hour("fetched_at").alias("hour"), url_host("url").alias("host"), status_class().alias("status_class")
     )
     return keyed.groupBy("hour", "host", "status_class").agg(F.count(F.lit(1)).alias("pages"))
 
