@@ -35,13 +35,24 @@ def source_distribution(records: DataFrame) -> DataFrame:
 
 
 def snapshot_profile(records: DataFrame) -> DataFrame:
-    """Per snapshot: records, distinct URLs, admitted and rated records and crawl-time range."""
-    recs = distinct_records(records, "url", "title", "rating", "crawl_time")
-    return recs.groupBy("snapshot").agg(
+    """Per snapshot: records, distinct URLs, admitted and rated records and crawl-time range.
+
+    Copies of a record are identical, so each row is first reduced to the flags the profile
+    needs; deduplicating those narrow rows moves far less data than the raw text.
+    """
+    flags = records.select(
+        "snapshot",
+        "seq",
+        "url",
+        "crawl_time",
+        is_admitted_title(strip_ws("title")).alias("admitted"),
+        numeric_rating("rating").isNotNull().alias("rated"),
+    ).distinct()
+    return flags.groupBy("snapshot").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("url").alias("distinct_urls"),
-        F.count_if(is_admitted_title(strip_ws("title"))).cast("long").alias("admitted"),
-        F.count_if(numeric_rating("rating").isNotNull()).cast("long").alias("rated"),
+        F.count_if("admitted").cast("long").alias("admitted"),
+        F.count_if("rated").cast("long").alias("rated"),
         F.min("crawl_time").alias("first_crawl"),
         F.max("crawl_time").alias("last_crawl"),
     )
@@ -50,16 +61,21 @@ def snapshot_profile(records: DataFrame) -> DataFrame:
 def field_coverage_by_source(records: DataFrame) -> DataFrame:
     """For each source and content field: records, records with the field present, and with it filled.
 
-    One aggregate computes all counts per source in a single pass; the wide row is then
+    Each row is reduced to two flags per field before copies are removed, so long texts are
+    never shuffled. One aggregate then counts all flags per source, and the wide row is
     unpivoted to one row per field.
     """
-    recs = distinct_records(records, "source", *CONTENT_FIELDS)
-    aggs = [F.count(F.lit(1)).alias("records")]
+    flags = []
     for f in CONTENT_FIELDS:
         filled = list_is_filled(f) if f in LIST_FIELDS else is_filled(f)
-        aggs.append(F.count_if(F.col(f).isNotNull()).cast("long").alias(f"present__{f}"))
-        aggs.append(F.count_if(filled).cast("long").alias(f"filled__{f}"))
-    wide = recs.groupBy(source_or_unknown().alias("source")).agg(*aggs)
+        flags.append(F.col(f).isNotNull().alias(f"present__{f}"))
+        flags.append(filled.alias(f"filled__{f}"))
+    recs = records.select("snapshot", "seq", source_or_unknown().alias("source"), *flags).distinct()
+    aggs = [F.count(F.lit(1)).alias("records")]
+    for f in CONTENT_FIELDS:
+        aggs.append(F.count_if(f"present__{f}").cast("long").alias(f"present__{f}"))
+        aggs.append(F.count_if(f"filled__{f}").cast("long").alias(f"filled__{f}"))
+    wide = recs.groupBy("source").agg(*aggs)
     per_field = F.array(
         *[
             F.struct(F.lit(f).alias("field"), F.col(f"present__{f}").alias("present"), F.col(f"filled__{f}").alias("filled"))

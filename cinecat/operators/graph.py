@@ -27,23 +27,26 @@ def genre_edges(records: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label each node with the smallest node name in its component; returns (node, label)."""
+def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+    """Label each node with the smallest node name in its component; returns (node, label).
+
+    Each round's labels are kept in memory (spilling to disk) and lineage is cut with a
+    checkpoint in the shared folder every few rounds.
+    """
     edges = checkpointed(edges)
     labels = checkpointed(nodes.select(F.col("node"), F.col("node").alias("label")))
-    for _ in range(MAX_ROUNDS):
+    for round_no in range(1, MAX_ROUNDS + 1):
         proposed = (
             edges.join(labels.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("offer"))
         )
-        updated = checkpointed(
-            labels.join(proposed, "node", "left").select(
-                "node",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("changed"),
-            )
+        updated = labels.join(proposed, "node", "left").select(
+            "node",
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
+            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
         )
+        updated = checkpointed(updated) if round_no % checkpoint_every == 0 else updated.persist()
         changed = updated.filter("changed").limit(1).count()
         labels = updated.select("node", "label")
         if changed == 0:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cinecat.operators import approx, catalog, genres, ratings, records, reports
 from cinecat.operators.graph import genre_components as components
-from cinecat.schema import MOVIE_RECORDS_SCHEMA
+from cinecat.schema import MOVIE_RECORDS_SCHEMA, RECORD_FIELDS
 from cinecat.session import run_dir
 from cinecat.sources import versioned
 from cinecat.sources.tables import read_table
@@ -40,9 +40,13 @@ def admit_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split records into admitted and quarantined tables side by side; return the quarantine."""
     out = out_dir or run_dir(spark, "admission")
-    recs = _records(spark, tables_dir)
-    records.admit_movies(recs).write.mode("overwrite").parquet(f"{out}/admitted")
-    records.rejected_records(recs).write.mode("overwrite").parquet(f"{out}/quarantine")
+    # Both tables derive from the same distinct records; compute them once.
+    recs = records.distinct_records(_records(spark, tables_dir), *RECORD_FIELDS).persist()
+    try:
+        records.admit_movies(recs).write.mode("overwrite").parquet(f"{out}/admitted")
+        records.rejected_records(recs).write.mode("overwrite").parquet(f"{out}/quarantine")
+    finally:
+        recs.unpersist()
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -65,12 +69,24 @@ def upsert_movie_catalog(spark: SparkSession, tables_dir: str, catalog_dir: str
     version; running again on the same records leaves the catalog unchanged.
     """
     root = catalog_dir or run_dir(spark, "catalog")
-    admitted = catalog.admitted_versions(_records(spark, tables_dir))
-    return merge_into_catalog(spark, admitted, root)
+    admitted = catalog.admitted_versions(_records(spark, tables_dir)).persist()
+    try:
+        return merge_into_catalog(spark, admitted, root)
+    finally:
+        admitted.unpersist()
 
 
 def merge_into_catalog(spark: SparkSession, admitted: DataFrame, root: str) -> DataFrame:
-    """Merge admitted versions into the catalog at root; catalog and ledger commit together."""
+    """Merge admitted versions into the catalog at root; catalog and ledger commit together.
+
+    The first merge into an empty catalog needs no joins: the catalog is the latest version
+    per URL and the ledger is the set of version keys.
+    """
+    if versioned.current_version(spark, root) is None:
+        first = catalog.latest_versions(admitted).select(*catalog.CATALOG_COLUMNS)
+        keys = admitted.select("url", "snapshot", "seq").distinct()
+        version = versioned.commit_tables({"catalog": first, "ledger": keys}, root)
+        return spark.read.parquet(f"{version}/catalog")
     current = versioned.read_current(spark, root, catalog_schema(), "catalog")
     ledger = versioned.read_current(spark, root, ledger_schema(), "ledger")
     merged, new_ledger = catalog.merge_catalog(current, ledger, admitted)
@@ -235,13 +251,14 @@ def write_snapshot(spark: SparkSession, tables_dir: str, ts: dt.datetime | None
     """Write all cleaned, admitted records as one snapshot named by count and time."""
     stamp = (ts or dt.datetime(2026, 12, 31, 23, 59, 59)).strftime("%Y%m%d_%H%M%S")
     out = out_dir or run_dir(spark, "snapshots")
-    admitted = reports.snapshot_records(_records(spark, tables_dir))
-    admitted.write.mode("overwrite").parquet(f"{out}/_staging_{stamp}")
-    staged = spark.read.parquet(f"{out}/_staging_{stamp}")
-    n = staged.count()
-    if n == 0:
-        return spark.createDataFrame([], "name string, records bigint")
-    name = f"movies_{n}_items_{stamp}.json"
-    write_json_lines(staged.orderBy("snapshot", "seq").drop("snapshot", "seq"), f"{out}/{name}")
+    admitted = reports.snapshot_records(_records(spark, tables_dir)).persist()
+    try:
+        n = admitted.count()
+        if n == 0:
+            return spark.createDataFrame([], "name string, records bigint")
+        name = f"movies_{n}_items_{stamp}.json"
+        write_json_lines(admitted.orderBy("snapshot", "seq").drop("snapshot", "seq"), f"{out}/{name}")
+    finally:
+        admitted.unpersist()
     written = spark.read.schema(MOVIE_RECORDS_SCHEMA).json(f"{out}/{name}")
     return written.agg(F.count(F.lit(1)).alias("records")).select(F.lit(name).alias("name"), "records")
