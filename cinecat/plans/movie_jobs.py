@@ -242,7 +242,8 @@ def write_genre_stats(spark: SparkSession, tables_dir: str, out_dir: str | None
     stats = reports.genre_stats(_records(spark, tables_dir))
     stats.write.mode("overwrite").parquet(f"{out}/rows")
     written = spark.read.parquet(f"{out}/rows")
-    write_text(reports.genre_stats_json(written).coalesce(1), f"{out}/genre_statistics.json")
+    if written.limit(1).count() > 0:
+        write_text(reports.genre_stats_json(written).coalesce(1), f"{out}/genre_statistics.json")
     return written
 
 
