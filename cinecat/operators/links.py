@@ -8,11 +8,16 @@ the constantly refetched first list page cannot skew a partition.
 
 from __future__ import annotations
 
+from urllib.parse import urljoin
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinecat.functions.order import broadcast_if_small, pack_order, unpack_major, unpack_minor
 from cinecat.operators.extract import link_rows
+from cinecat.session import ship_package
 
 # Above this many list URLs the join with the fetch log is left to the planner.
 MAX_BROADCAST_SEEDS = 2_000_000
@@ -47,16 +52,37 @@ def list_pages(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     return ok.join(seeds, "url")
 
 
+def filter_links(rows: DataFrame) -> DataFrame:
+    """Keep links whose raw href is non-empty and starts with the feed's prefix, if any.
+
+    The test is on the raw href, so an absolute link fails a relative prefix.
+    """
+    return rows.filter(
+        (F.col("href") != "") & (F.col("link_prefix").isNull() | F.col("href").startswith(F.col("link_prefix")))
+    )
+
+
+@F.pandas_udf(T.StringType())
+def _urljoin(base: pd.Series, href: pd.Series) -> pd.Series:
+    return pd.Series([None if b is None or h is None else urljoin(b, h) for b, h in zip(base, href)])
+
+
+def resolve_links(df: DataFrame, base: str = "page_url", href: str = "href", out: str = "url") -> DataFrame:
+    """Resolve hrefs against base URLs (RFC 3986 reference resolution), in Arrow batches.
+
+    Link extraction resolves inside its own Python stage; this serves other link tables.
+    """
+    ship_package(df.sparkSession)
+    return df.withColumn(out, _urljoin(F.col(base), F.col(href)))
+
+
 def extract_links(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     """Kept links of every list page: non-empty, matching the feed's prefix, resolved.
 
     One row per distinct (page_id, pos); replayed list pages collapse after extraction.
     """
     rows = link_rows(list_pages(pages, feeds)).filter(F.col("error").isNull())
-    kept = rows.filter(
-        (F.col("href") != "") & (F.col("link_prefix").isNull() | F.col("href").startswith(F.col("link_prefix")))
-    )
-    return kept.select("page_id", "pos", "source", "href", "url", "fetched_at").distinct()
+    return filter_links(rows).select("page_id", "pos", "source", "href", "url", "fetched_at").distinct()
 
 
 def first_occurrences(links: DataFrame) -> DataFrame:

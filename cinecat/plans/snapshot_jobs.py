@@ -40,11 +40,10 @@ def download_all_snapshots(spark: SparkSession, tables_dir: str, out_dir: str |
     and array position, and report readable and total file counts. Returns per-file status."""
     out = out_dir or run_dir(spark, "download_all")
     files = _files(spark, tables_dir)
-    status = snapshots.snapshot_status(files)
+    records, status = snapshots.read_all_snapshots(files)
     status.write.mode("overwrite").parquet(f"{out}/status")
     written = spark.read.parquet(f"{out}/status")
-    readable = snapshots.snapshot_candidates(files).join(written.filter("ok").select("path"), "path")
-    snapshots.parse_records(readable, strict=False, keep=("path",)).write.mode("overwrite").parquet(f"{out}/records")
+    records.write.mode("overwrite").parquet(f"{out}/records")
     written.agg(
         F.count_if("ok").cast("long").alias("readable_files"), F.count(F.lit(1)).alias("candidate_files")
     ).write.mode("overwrite").json(f"{out}/summary")
@@ -64,9 +63,7 @@ def publish_latest_snapshot(spark: SparkSession, tables_dir: str, target_dir: st
     report = spark.read.parquet(f"{target}/_report")
     row = report.first()
     if row is not None and row["records"] is not None:
-        dest = f"{target}/{row['name']}"
-        snapshots.parse_records(newest, strict=False, keep=()).write.mode("overwrite").parquet(dest)
-        copied = spark.read.parquet(dest).count()
+        copied = snapshots.publish_snapshot(snapshots.parse_records(newest, strict=False, keep=()), f"{target}/{row['name']}")
         if copied != row["records"]:
             raise RuntimeError(f"published {copied} records of {row['name']}, expected {row['records']}")
     return report

@@ -122,3 +122,24 @@ def snapshot_status(files: DataFrame) -> DataFrame:
 def element_count(body: str | Column = "body") -> Column:
     """Number of elements of a valid JSON array body, else NULL."""
     return F.size(parsed_array(body)).cast("long")
+
+
+def read_all_snapshots(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every movie snapshot file, tolerantly: (records with path and seq, per-file status).
+
+    Unreadable files appear in the status with ok = false and contribute no records.
+    """
+    status = snapshot_status(files)
+    readable_files = snapshot_candidates(files).filter(readable("body"))
+    return parse_records(readable_files, strict=False, keep=("path",)), status
+
+
+def publish_snapshot(records: DataFrame, target: str) -> int:
+    """Write records to target (parents created, existing data replaced), read the copy
+    back and return its record count; raises if the copy holds a different count."""
+    expected = records.count()
+    records.write.mode("overwrite").parquet(target)
+    copied = records.sparkSession.read.parquet(target).count()
+    if copied != expected:
+        raise RuntimeError(f"published {copied} records to {target}, expected {expected}")
+    return copied

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cinecat.functions.order import broadcast_if_small
 from cinecat.functions.text import is_admitted_title, non_null_items, status_class, url_host
 from cinecat.operators.extract import finished_records, link_rows, raw_records
-from cinecat.operators.links import MAX_BROADCAST_SEEDS, list_urls, successful
+from cinecat.operators.links import MAX_BROADCAST_SEEDS, filter_links, list_urls, successful
 
 
 def unique_pages(pages: DataFrame) -> DataFrame:
@@ -31,10 +31,7 @@ def new_link_stream(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     seeds = broadcast_if_small(list_urls(feeds), MAX_BROADCAST_SEEDS)
     lists = pages.filter(successful(pages)).select("page_id", "url", "fetched_at", "html").join(seeds, "url")
     rows = link_rows(lists).filter(F.col("error").isNull())
-    kept = rows.filter(
-        (F.col("href") != "") & (F.col("link_prefix").isNull() | F.col("href").startswith(F.col("link_prefix")))
-    )
-    return kept.select("url", "source").dropDuplicates(["url"])
+    return filter_links(rows).select("url", "source").dropDuplicates(["url"])
 
 
 def admitted_record_stream(pages: DataFrame) -> DataFrame:

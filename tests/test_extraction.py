@@ -173,3 +173,11 @@ def test_route_pages(spark, list_pages):
     assert got[20] == ("detail", None, "maoyan")
     assert got[21] == ("other", None, None)
     assert len(got) == 7
+
+
+def test_resolve_links_follows_reference_resolution(spark):
+    rows = [("http://a.test/b/c/d;p?q", "../g"), ("http://a.test/b/c/d;p?q", "//g"), ("http://a.test/b/", "?y"),
+            ("http://a.test/b/", "javascript:void(0)"), ("http://a.test/b/", None)]
+    df = spark.createDataFrame(rows, "page_url string, href string")
+    got = [r.url for r in links.resolve_links(df).orderBy("page_url", "href").collect()]
+    assert sorted(got, key=str) == sorted(["http://a.test/b/g", "http://g", "http://a.test/b/?y", "javascript:void(0)", None], key=str)
