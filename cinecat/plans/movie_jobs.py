@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinecat.operators import approx, catalog, genres, ratings, records, reports
+from cinecat.operators import approx, catalog, genres, insights, ratings, records, reports
 from cinecat.operators.graph import genre_components as components
 from cinecat.schema import MOVIE_RECORDS_SCHEMA, RECORD_FIELDS
 from cinecat.session import run_dir
@@ -263,3 +263,19 @@ def write_snapshot(spark: SparkSession, tables_dir: str, ts: dt.datetime | None
         admitted.unpersist()
     written = spark.read.schema(MOVIE_RECORDS_SCHEMA).json(f"{out}/{name}")
     return written.agg(F.count(F.lit(1)).alias("records")).select(F.lit(name).alias("name"), "records")
+
+
+def duplicate_films_across_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.duplicate_films_across_sites(_records(spark, tables_dir))
+
+
+def snapshot_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.snapshot_growth(_records(spark, tables_dir))
+
+
+def genre_alias_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.genre_alias_candidates(_records(spark, tables_dir))
+
+
+def rating_histogram_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.rating_histogram_by_source(_records(spark, tables_dir))
