@@ -9,17 +9,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinecat.functions.order import ranked
 from cinecat.functions.text import clean_list, default_title, is_admitted_title
 from cinecat.operators import extract, links
 from cinecat.operators.reports import catalog_summary, genre_stats_json
+from cinecat.schema import EXTRACTED_SCHEMA
 from cinecat.session import run_dir
+from cinecat.sources import versioned
 from cinecat.sources.tables import read_table
 from cinecat.sources.writers import write_json_lines, write_text
 
+
 def crawl_records(pages: DataFrame, feeds: DataFrame, frontier: DataFrame) -> DataFrame:
     """Records of fetched detail pages that a frontier link leads to, with default titles.
 
@@ -60,22 +64,27 @@ def crawl_snapshot_from_pages(spark: SparkSession, tables_dir: str, ts: dt.datet
     admitted = extracted.filter(is_admitted_title("title"))
     if cap is not None:
         admitted = admitted.orderBy("page_id").limit(cap)
-    admitted.write.mode("overwrite").parquet(f"{out}/admitted")
-    admitted = spark.read.parquet(f"{out}/admitted")
-    n = admitted.count()
+    # Count the records and note the last page while writing them, in one pass.
+    seen = Observation("crawl")
+    ordered = admitted.orderBy("page_id").withColumn("crawl_time", F.lit(when.strftime("%Y-%m-%d %H:%M:%S")))
+    staged = ordered.observe(seen, F.count(F.lit(1)).alias("n"), F.max("page_id").alias("last"))
+    staging = f"{out}/snapshots/_staging_{stamp}"
+    write_json_lines(staged, staging)
+    n, last = seen.get["n"], seen.get["last"]
     name = f"movies_{n}_items_{stamp}.json"
+    written_schema = T.StructType(EXTRACTED_SCHEMA.fields + [T.StructField("crawl_time", T.StringType())])
+    snapshot = spark.read.schema(written_schema).json(staging).limit(0)
     if n > 0:
-        write_json_lines(admitted.orderBy("page_id").drop("page_id").withColumn(
-            "crawl_time", F.lit(when.strftime("%Y-%m-%d %H:%M:%S"))
-        ), f"{out}/snapshots/{name}")
-        # Under a cap, genres of records past the cap are not counted in the vocabulary.
-        seen = extracted if cap is None else extracted.filter(
-            F.col("page_id") <= admitted.agg(F.max("page_id")).scalar()
-        )
-        stats = genre_coverage_stats(seen)
+        versioned.rename(spark, staging, f"{out}/snapshots/{name}")
+        snapshot = spark.read.schema(snapshot.schema).json(f"{out}/snapshots/{name}")
+        # Under a cap, genres of records past the last kept page are not counted.
+        counted = extracted if cap is None else extracted.filter(F.col("page_id") <= F.lit(last))
+        stats = genre_coverage_stats(counted)
         write_text(genre_stats_json(stats).coalesce(1), f"{out}/genre_statistics.json")
+    else:
+        versioned.remove_own(spark, staging)
 
-    as_records = admitted.select(F.lit(name).alias("snapshot"), F.col("page_id").alias("seq"), "genres", "source", "title")
+    as_records = snapshot.select(F.lit(name).alias("snapshot"), F.col("page_id").alias("seq"), "genres", "source", "title")
     summary = catalog_summary(as_records)
     return summary.select(
         F.lit(name).alias("snapshot"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cinecat.operators import approx, catalog, genres, insights, ratings, records, reports
@@ -38,16 +38,25 @@ def admit_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split records into admitted and quarantined tables side by side; return the quarantine."""
+    """Split records into admitted and quarantined rows side by side; return the quarantine.
+
+    One pass deduplicates and cleans the records and writes them partitioned by outcome
+    (outcome=admitted / outcome=quarantine), so neither table is computed twice.
+    """
     out = out_dir or run_dir(spark, "admission")
-    # Both tables derive from the same distinct records; compute them once.
-    recs = records.distinct_records(_records(spark, tables_dir), *RECORD_FIELDS).persist()
-    try:
-        records.admit_movies(recs).write.mode("overwrite").parquet(f"{out}/admitted")
-        records.rejected_records(recs).write.mode("overwrite").parquet(f"{out}/quarantine")
-    finally:
-        recs.unpersist()
-    return spark.read.parquet(f"{out}/quarantine")
+    recs = records.distinct_records(_records(spark, tables_dir), *RECORD_FIELDS)
+    raw = recs.select(
+        "*",
+        F.col("url").alias("raw_url"),
+        F.col("title").alias("raw_title"),
+        records.rejection_reason("title").alias("reason"),
+    )
+    cleaned = records.clean_columns(raw, skip=("snapshot", "raw_url", "raw_title", "reason"))
+    outcome = F.when(F.col("reason").isNull(), "admitted").otherwise("quarantine").alias("outcome")
+    cleaned.select("*", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out)
+    return spark.read.parquet(f"{out}/outcome=quarantine").select(
+        "snapshot", "seq", F.col("raw_url").alias("url"), "raw_title", "reason"
+    )
 
 
 def cap_movies(spark: SparkSession, tables_dir: str, n: int = 2000) -> DataFrame:
@@ -249,18 +258,27 @@ def write_genre_stats(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def write_snapshot(spark: SparkSession, tables_dir: str, ts: dt.datetime | None = None,
                    out_dir: str | None = None) -> DataFrame:
-    """Write all cleaned, admitted records as one snapshot named by count and time."""
+    """Write all cleaned, admitted records as one snapshot named by count and time.
+
+    The records are written once into a staging folder while an observed metric counts
+    them; the folder is then renamed to movies_<count>_items_<time>.json. Nothing is left
+    when no record is admitted.
+    """
     stamp = (ts or dt.datetime(2026, 12, 31, 23, 59, 59)).strftime("%Y%m%d_%H%M%S")
     out = out_dir or run_dir(spark, "snapshots")
-    admitted = reports.snapshot_records(_records(spark, tables_dir)).persist()
-    try:
-        n = admitted.count()
-        if n == 0:
-            return spark.createDataFrame([], "name string, records bigint")
-        name = f"movies_{n}_items_{stamp}.json"
-        write_json_lines(admitted.orderBy("snapshot", "seq").drop("snapshot", "seq"), f"{out}/{name}")
-    finally:
-        admitted.unpersist()
+    admitted = reports.snapshot_records(_records(spark, tables_dir))
+    seen = Observation("snapshot")
+    # The metric sits above the sort, so the sort's sampling pass does not count rows.
+    ordered = admitted.orderBy("snapshot", "seq").drop("snapshot", "seq")
+    staged = ordered.observe(seen, F.count(F.lit(1)).alias("records"))
+    staging = f"{out}/_staging_{stamp}"
+    write_json_lines(staged, staging)
+    n = seen.get["records"]
+    if n == 0:
+        versioned.remove_own(spark, staging)
+        return spark.createDataFrame([], "name string, records bigint")
+    name = f"movies_{n}_items_{stamp}.json"
+    versioned.rename(spark, staging, f"{out}/{name}")
     written = spark.read.schema(MOVIE_RECORDS_SCHEMA).json(f"{out}/{name}")
     return written.agg(F.count(F.lit(1)).alias("records")).select(F.lit(name).alias("name"), "records")
 

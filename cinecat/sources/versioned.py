@@ -70,3 +70,21 @@ def commit_tables(tables: dict[str, DataFrame], root: str) -> str:
 def commit(df: DataFrame, root: str) -> str:
     """Write df as the single table of the next version; return the table's path."""
     return f"{commit_tables({'data': df}, root)}/data"
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder this job wrote to its final name (atomic on HDFS-like file systems)."""
+    fs, src = _fs(spark, source)
+    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    parent = dst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not rename {source} to {target}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder the current job created itself."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

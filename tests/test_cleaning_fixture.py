@@ -54,3 +54,27 @@ def test_every_python_white_space_character_is_stripped(spark):
 
 def test_summary_has_no_row_for_empty_input(spark):
     assert catalog_summary(records(spark, [])).count() == 0
+
+
+def test_snapshot_writer_names_by_admitted_count(spark, tables_dir):
+    import datetime as dt
+    import tempfile
+
+    from cinecat.plans import movie_jobs
+
+    out = tempfile.mkdtemp(prefix="cinecat-snap-")
+    (row,) = movie_jobs.write_snapshot(spark, tables_dir, ts=dt.datetime(2024, 5, 6, 7, 8, 9), out_dir=out).collect()
+    admitted = movie_jobs.admit_movies(spark, tables_dir).count()
+    assert row.records == admitted
+    assert row.name == f"movies_{admitted}_items_20240506_070809.json"
+
+
+def test_quarantine_and_admitted_partition_all_records(spark, tables_dir):
+    import tempfile
+
+    from cinecat.plans import movie_jobs
+
+    out = tempfile.mkdtemp(prefix="cinecat-adm-")
+    quarantine = movie_jobs.rejected_records(spark, tables_dir, out_dir=out).count()
+    admitted = spark.read.parquet(f"{out}/outcome=admitted").count()
+    assert quarantine + admitted == movie_jobs.movie_count(spark, tables_dir).collect()[0].movies_count
