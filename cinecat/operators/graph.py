@@ -35,6 +35,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
     """
     edges = checkpointed(edges)
     labels = checkpointed(nodes.select(F.col("node"), F.col("node").alias("label")))
+    previous = None
     for round_no in range(1, MAX_ROUNDS + 1):
         proposed = (
             edges.join(labels.withColumnRenamed("node", "src"), "src")
@@ -48,6 +49,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
         )
         updated = checkpointed(updated) if round_no % checkpoint_every == 0 else updated.persist()
         changed = updated.filter("changed").limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("node", "label")
         if changed == 0:
             break
