@@ -3,8 +3,6 @@ catalog and snapshot comparison."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,6 +156,3 @@ def snapshot_diff(records: DataFrame) -> DataFrame:
         "url", F.when(F.col("in_new"), "added").otherwise("removed").alias("change")
     )
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

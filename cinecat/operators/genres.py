@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinecat.functions.order import broadcast_if_small, checkpointed, pack_order, ranked
-from cinecat.functions.text import clean_list, is_admitted_title, non_null_items, strip_ws
+from cinecat.functions.text import clean_list, film_year, is_admitted_title, non_null_items, strip_ws
 from cinecat.operators.records import distinct_records
 
 
@@ -221,8 +221,6 @@ def genre_share_by_source(records: DataFrame) -> DataFrame:
 
 def genre_trend_by_year(records: DataFrame) -> DataFrame:
     """Records per (film year, genre); a repeated genre counts once per record."""
-    from cinecat.functions.text import film_year
-
     recs = distinct_records(records, "year", "release_date", "genres")
     dated = recs.select(film_year().alias("year"), "genres").filter(F.col("year").isNotNull())
     return (
