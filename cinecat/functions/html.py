@@ -36,13 +36,15 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "kids", "parent", "_classes")
 
     def __init__(self, tag: str, attrs: list[tuple[str, str | None]], parent: Element | None):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
+        self.kids: list[Element] = []
         self.parent = parent
+        self._classes = None
 
     def get(self, name: str) -> str | None:
         for k, v in self.attrs:
@@ -50,12 +52,14 @@ class Element:
                 return v
         return None
 
-    def classes(self) -> list[str]:
-        value = self.get("class")
-        return value.split() if value else []
+    def classes(self) -> frozenset[str]:
+        if self._classes is None:
+            value = self.get("class")
+            self._classes = frozenset(value.split()) if value else frozenset()
+        return self._classes
 
     def element_children(self) -> list[Element]:
-        return [c for c in self.children if isinstance(c, Element)]
+        return self.kids
 
 
 class Text(str):
@@ -124,6 +128,7 @@ class _Builder(HTMLParser):
         self._implied_closes(tag)
         el = Element(tag, attrs, self.current)
         self.current.children.append(el)
+        self.current.kids.append(el)
         if tag not in VOID:
             self.stack.append(el)
 
@@ -200,7 +205,7 @@ class Compound:
             if any(c not in have for c in self.classes):
                 return False
         if self.first or self.last:
-            siblings = el.parent.element_children() if el.parent is not None else [el]
+            siblings = el.parent.kids if el.parent is not None else [el]
             if self.first and siblings[0] is not el:
                 return False
             if self.last and siblings[-1] is not el:
@@ -246,17 +251,28 @@ class Selector:
 
 def iter_elements(root: Element):
     """All elements in document order."""
-    stack = list(reversed(root.element_children()))
+    stack = root.kids[::-1]
     while stack:
         el = stack.pop()
         yield el
-        stack.extend(reversed(el.element_children()))
+        if el.kids:
+            stack.extend(el.kids[::-1])
 
 
 def select(root: Element, selector: Selector) -> list[Element]:
     return [el for el in iter_elements(root) if selector.matches(el)]
 
 
+def select_many(root: Element, selectors: list[Selector]) -> list[list[Element]]:
+    """The matches of several selectors, each in document order, in one pass over the tree."""
+    found: list[list[Element]] = [[] for _ in selectors]
+    for el in iter_elements(root):
+        for i, sel in enumerate(selectors):
+            if sel.matches(el):
+                found[i].append(el)
+    return found
+
+
 def direct_texts(elements: list[Element]) -> list[str]:
     """The direct child text nodes of each element, in document order."""
     return [str(c) for el in elements for c in el.children if type(c) is Text]

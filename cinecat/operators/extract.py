@@ -39,18 +39,14 @@ _LINK_SCHEMA = (
 
 
 def _page_texts(html: str, rules: SiteRules, cache: dict) -> tuple[dict, str | None]:
+    """Direct texts per text rule and the block's outer HTML, from one pass over the tree."""
     root = H.parse(html)
-    texts = {}
-    for rule in rules.texts:
-        sel = cache.setdefault(rule.selector, H.Selector(rule.selector))
-        texts[rule.field] = H.direct_texts(H.select(root, sel))
-    block = None
+    selectors = [cache.setdefault(r.selector, H.Selector(r.selector)) for r in rules.texts]
     if rules.block:
-        sel = cache.setdefault(rules.block, H.Selector(rules.block))
-        for el in H.iter_elements(root):
-            if sel.matches(el):
-                block = H.outer_html(el)
-                break
+        selectors.append(cache.setdefault(rules.block, H.Selector(rules.block)))
+    found = H.select_many(root, selectors)
+    texts = {rule.field: H.direct_texts(found[i]) for i, rule in enumerate(rules.texts)}
+    block = H.outer_html(found[-1][0]) if rules.block and found[-1] else None
     return texts, block
 
 
@@ -94,10 +90,9 @@ def raw_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page_id, url, html, selectors, source, prefix, fetched in rows:
             try:
                 root = H.parse(html)
-                hrefs = []
-                for s in selectors or []:
-                    sel = cache.setdefault(s, H.Selector(s))
-                    hrefs.extend(h for h in (el.get("href") for el in H.select(root, sel)) if h is not None)
+                sels = [cache.setdefault(s, H.Selector(s)) for s in selectors or []]
+                hrefs = [h for matched in H.select_many(root, sels) for h in (el.get("href") for el in matched)
+                         if h is not None]
                 found = [(pos, href, urljoin(url, href), None) for pos, href in enumerate(hrefs)]
             except Exception as exc:
                 found = [(None, None, None, f"{type(exc).__name__}: {exc}")]
