@@ -82,3 +82,55 @@ def test_hourly_counts_sum_to_distinct_pages(spark, tables_dir):
     out = stream_jobs.stream_fetch_counts_hourly(spark, tables_dir)
     raw = read_table(spark, tables_dir, "fetched_pages")
     assert out.agg({"pages": "sum"}).collect()[0][0] == raw.select("page_id").distinct().count()
+
+
+def _land_in_parts(tables_dir, name, parts):
+    table = pq.read_table(os.path.join(tables_dir, f"{name}.parquet"))
+    folder = tempfile.mkdtemp(prefix="cinecat-landing-")
+    n = table.num_rows
+    size = max(1, n // parts)
+    slices = [table.slice(i * size, size if i < parts - 1 else n - i * size) for i in range(parts)]
+    return folder, slices
+
+
+def test_snapshot_ingest_processes_each_file_once_across_restarts(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    from cinecat.sources import snapshots
+
+    folder, slices = _land_in_parts(tables_dir, "snapshot_files", 2)
+    work = tempfile.mkdtemp(prefix="cinecat-stream-")
+    for i, part in enumerate(slices):
+        pq.write_table(part, os.path.join(folder, f"part-{i}.parquet"))
+        src = read_stream(spark, folder, "snapshot_files", max_files_per_trigger=1)
+        out = stream_jobs.stream_snapshot_ingest(spark, tables_dir, work=work, files=src)
+    # A third run with no new files adds nothing.
+    src = read_stream(spark, folder, "snapshot_files", max_files_per_trigger=1)
+    out = stream_jobs.stream_snapshot_ingest(spark, tables_dir, work=work, files=src)
+    files = read_table(spark, tables_dir, "snapshot_files")
+    readable = snapshots.snapshot_candidates(files).filter(snapshots.readable("body"))
+    expected = snapshots.parse_records(readable, strict=False, fields=stream_jobs.INGESTED_FIELDS, keep=("path",))
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
+    quarantined = {r.path for r in spark.read.parquet(f"{work}/quarantine").collect()}
+    bad = snapshots.snapshot_candidates(files).filter(~snapshots.readable("body"))
+    assert quarantined == {r.path for r in bad.select("path").collect()}
+    assert out.groupBy("path", "seq").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_hourly_counts_do_not_double_count_across_restarts(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    from cinecat.functions.text import status_class, url_host
+    from cinecat.streaming.pipelines import utc_hour
+
+    folder, slices = _land_in_parts(tables_dir, "fetched_pages", 3)
+    work = tempfile.mkdtemp(prefix="cinecat-stream-")
+    for i, part in enumerate(slices):
+        pq.write_table(part, os.path.join(folder, f"part-{i}.parquet"))
+        src = read_stream(spark, folder, "fetched_pages", max_files_per_trigger=1)
+        out = stream_jobs.stream_fetch_counts_hourly(spark, tables_dir, work=work, pages=src)
+    pages = read_table(spark, tables_dir, "fetched_pages").select("page_id", "url", "fetched_at", "status").distinct()
+    batch = pages.groupBy(
+        utc_hour("fetched_at").alias("hour"), url_host("url").alias("host"), status_class().alias("status_class")
+    ).agg(F.count(F.lit(1)).alias("pages"))
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.collect()))
