@@ -28,9 +28,12 @@ def crawl_records(pages: DataFrame, feeds: DataFrame, frontier: DataFrame) -> Da
     """Records of fetched detail pages that a frontier link leads to, with default titles.
 
     Only pages whose URL is in the frontier are parsed; the frontier is joined by URL
-    before the Python extraction stage, so other pages never reach it.
+    before the Python extraction stage, so other pages never reach it. Pages are first
+    narrowed to successful fetches of detail-page URLs, so list pages (including the
+    constantly refetched first list page) never enter the join's shuffle.
     """
-    wanted = pages.join(frontier.select("url"), "url", "left_semi")
+    detail = pages.filter(links.successful(pages) & extract.site_of("url").isNotNull())
+    wanted = detail.join(frontier.select("url"), "url", "left_semi")
     recs = extract.extract_records(wanted)
     return recs.withColumn("title", default_title("title"))
 
