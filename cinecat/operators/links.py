@@ -20,7 +20,7 @@ from cinecat.operators.extract import link_rows
 from cinecat.session import ship_package
 
 # Above this many list URLs the join with the fetch log is left to the planner.
-MAX_BROADCAST_SEEDS = 2_000_000
+MAX_BROADCAST_SEEDS = 200_000
 
 
 def seed_pages(feeds: DataFrame) -> DataFrame:
