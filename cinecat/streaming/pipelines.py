@@ -45,7 +45,8 @@ def movie_stream(pages: DataFrame, cap: int | None = None) -> DataFrame:
     """Admitted records, up to cap rows in total when a cap is given.
 
     A streaming limit keeps its running count in the checkpoint, so the cap also holds
-    across restarts.
+    across restarts. Each partition is first cut to cap rows locally, so the final
+    single-partition step sees at most cap rows per partition, whatever the input size.
     """
     records = admitted_record_stream(pages)
     return records.limit(cap) if cap is not None else records
