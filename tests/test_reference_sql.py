@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cinecat.plans import movie_jobs, page_jobs, snapshot_jobs
+from cinecat.plans import movie_jobs, page_jobs, snapshot_jobs, stream_jobs
 from cinecat.reference_sql import reference_queries
 from conftest import data_root
 from compare import duckdb_rows, rows_of
@@ -14,7 +14,7 @@ QUERIES = reference_queries()
 
 
 def job(name):
-    for module in (movie_jobs, page_jobs, snapshot_jobs):
+    for module in (movie_jobs, page_jobs, snapshot_jobs, stream_jobs):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
