@@ -27,15 +27,27 @@ def record_count(records: DataFrame) -> Column:
 
 def genre_occurrences(records: DataFrame, genres: str = "genres", *extra: str) -> DataFrame:
     """One row per non-NULL genre item of each distinct record, with its list position."""
-    recs = distinct_records(records, genres, *extra)
+    return occurrences_of(distinct_records(records, genres, *extra), genres, *extra)
+
+
+def occurrences_of(recs: DataFrame, genres: str = "genres", *extra: str) -> DataFrame:
+    """Genre items with positions, from records that are already distinct.
+
+    The outer generator keeps Catalyst from pushing an inferred non-empty-list filter below
+    the deduplication, so other aggregates over the same distinct records (the record
+    total) can reuse its shuffle; empty and NULL lists yield a NULL genre, dropped here.
+    """
     return recs.select(
-        "snapshot", "seq", *extra, F.posexplode(genres).alias("pos", "genre")
+        "snapshot", "seq", *extra, F.posexplode_outer(genres).alias("pos", "genre")
     ).filter(F.col("genre").isNotNull())
 
 
-def genre_occurrence_counts(records: DataFrame) -> DataFrame:
-    """Per genre: occurrences n and the first occurrence (snapshot, packed seq/pos key)."""
-    occ = genre_occurrences(records)
+def genre_occurrence_counts(records: DataFrame, distinct: bool = False) -> DataFrame:
+    """Per genre: occurrences n and the first occurrence (snapshot, packed seq/pos key).
+
+    With distinct=True the input already holds one row per (snapshot, seq).
+    """
+    occ = occurrences_of(records) if distinct else genre_occurrences(records)
     per_snapshot = occ.groupBy("genre", "snapshot").agg(
         F.count(F.lit(1)).alias("n"), F.min(pack_order("seq", "pos")).alias("first_key")
     )
@@ -51,16 +63,20 @@ def _by_count_then_first() -> list[Column]:
 
 def genre_distribution(records: DataFrame) -> DataFrame:
     """Occurrences per genre, share of records in percent, and rank (n desc, first occurrence)."""
-    counts = genre_occurrence_counts(records)
-    total = record_count(records)
+    # Counts and the record total read the same distinct records, so Spark computes that
+    # shuffle once and reuses it for the scalar subquery.
+    recs = distinct_records(records, "genres")
+    counts = genre_occurrence_counts(recs, distinct=True)
+    total = recs.select(F.count(F.lit(1))).scalar()
     with_pct = counts.select("genre", "n", (F.col("n") / total * 100).alias("pct"), "first")
     return ranked(with_pct, _by_count_then_first()).select("genre", "n", "pct", F.col("rank").cast("int"))
 
 
 def top_genres(records: DataFrame, k: int = 15) -> DataFrame:
     """The k genres with the most occurrences, with shares; the data behind the bar chart."""
-    counts = genre_occurrence_counts(records)
-    total = record_count(records)
+    recs = distinct_records(records, "genres")
+    counts = genre_occurrence_counts(recs, distinct=True)
+    total = recs.select(F.count(F.lit(1))).scalar()
     top = counts.orderBy(*_by_count_then_first()).limit(k)
     # The window sees at most k rows: it numbers the limited result, never the input.
     w = Window.orderBy(*_by_count_then_first())
