@@ -72,9 +72,12 @@ def genre_distribution(records: DataFrame) -> DataFrame:
     return ranked(with_pct, _by_count_then_first()).select("genre", "n", "pct", F.col("rank").cast("int"))
 
 
-def top_genres(records: DataFrame, k: int = 15) -> DataFrame:
-    """The k genres with the most occurrences, with shares; the data behind the bar chart."""
-    recs = distinct_records(records, "genres")
+def top_genres(records: DataFrame, k: int = 15, distinct: bool = False) -> DataFrame:
+    """The k genres with the most occurrences, with shares; the data behind the bar chart.
+
+    With distinct=True the input already holds one row per (snapshot, seq).
+    """
+    recs = records if distinct else distinct_records(records, "genres")
     counts = genre_occurrence_counts(recs, distinct=True)
     total = recs.select(F.count(F.lit(1))).scalar()
     top = counts.orderBy(*_by_count_then_first()).limit(k)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cinecat.functions.order import ranked
 from cinecat.functions.text import default_title, is_admitted_title
-from cinecat.operators.catalog import movie_count, source_distribution
 from cinecat.operators.genres import (
     genre_occurrence_counts,
     genre_record_counts,
@@ -24,12 +23,17 @@ from cinecat.schema import RECORD_FIELDS
 
 
 def genre_report(records: DataFrame, top_k: int = 20) -> DataFrame:
-    """One row: record count, sorted vocabulary, occurrences per genre and the top combinations."""
-    counts = genre_occurrence_counts(records)
+    """One row: record count, sorted vocabulary, occurrences per genre and the top combinations.
+
+    Count, vocabulary and occurrences come from one set of distinct records, so Spark
+    deduplicates once and reuses that shuffle for each part.
+    """
+    recs = distinct_records(records, "genres")
+    counts = genre_occurrence_counts(recs, distinct=True)
     found = counts.select(F.sort_array(F.collect_list("genre"))).scalar()
     stats = counts.select(F.map_from_entries(F.collect_list(F.struct("genre", "n")))).scalar()
     combos = top_combinations(records, top_k).select(F.map_from_entries(F.collect_list(F.struct("combo", "n")))).scalar()
-    return movie_count(records).select(
+    return recs.agg(F.count(F.lit(1)).alias("movies_count")).select(
         "movies_count",
         found.alias("genres_found"),
         stats.alias("genre_stats"),
@@ -38,17 +42,27 @@ def genre_report(records: DataFrame, top_k: int = 20) -> DataFrame:
 
 
 def catalog_summary(records: DataFrame, top_k: int = 15) -> DataFrame:
-    """End-of-crawl summary: records, records per source, vocabulary size, top genres. No row when empty."""
-    per_source = source_distribution(records).select(F.map_from_entries(F.collect_list(F.struct("source", "n")))).scalar()
-    vocab = genre_occurrence_counts(records).select(F.count(F.lit(1))).scalar()
-    top = top_genres(records, top_k).select(
+    """End-of-crawl summary: records, records per source, vocabulary size, top genres. No row when empty.
+
+    Every part reads the same distinct (snapshot, seq, source, genres) records, so the
+    records are deduplicated once.
+    """
+    recs = distinct_records(records, "source", "genres")
+    per_source = (
+        recs.groupBy(F.coalesce("source", F.lit("unknown")).alias("source"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.map_from_entries(F.collect_list(F.struct("source", "n"))))
+        .scalar()
+    )
+    vocab = genre_occurrence_counts(recs, distinct=True).select(F.count(F.lit(1))).scalar()
+    top = top_genres(recs, top_k, distinct=True).select(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rank", "genre", "n", "pct"))),
             lambda x: F.struct(x["genre"].alias("genre"), x["n"].alias("n"), x["pct"].alias("pct")),
         )
     ).scalar()
     return (
-        movie_count(records)
+        recs.agg(F.count(F.lit(1)).alias("movies_count"))
         .filter(F.col("movies_count") > 0)
         .select(
             "movies_count",
