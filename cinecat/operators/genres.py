@@ -227,8 +227,9 @@ def genre_share_by_source(records: DataFrame) -> DataFrame:
         F.coalesce("source", F.lit("unknown")).alias("source"), "genres"
     )
     per_source = recs.groupBy("source").agg(F.count(F.lit(1)).alias("records"))
+    # explode_outer keeps the inferred non-empty filter off the shared distinct records.
     occ = (
-        recs.select("source", F.explode("genres").alias("genre"))
+        recs.select("source", F.explode_outer("genres").alias("genre"))
         .filter(F.col("genre").isNotNull())
         .groupBy("source", "genre")
         .agg(F.count(F.lit(1)).alias("n"))
