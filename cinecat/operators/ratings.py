@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinecat.functions.text import non_null_items, numeric_rating, source_or_unknown
+from cinecat.functions.text import non_null_items, numeric_rating, source_or_unknown, strip_ws
 from cinecat.operators.records import distinct_records
 
 
@@ -22,10 +22,30 @@ def rated_movies(records: DataFrame) -> DataFrame:
     )
 
 
-def _stats(value: str = "rating_value"):
+EXACT = "decimal(38,18)"
+
+
+def exact_rating(c: str = "rating"):
+    """The numeric rating as an exact decimal, NULL when not numeric or too long to fit."""
+    return F.when(numeric_rating(c).isNotNull(), strip_ws(c)).try_cast(EXACT)
+
+
+def exact_mean(value: str = "rating_value", exact: str = "rating_exact"):
+    """Mean whose value does not depend on the order rows are summed in.
+
+    The ratings are summed as exact decimals and the total is converted to a double once,
+    so every partitioning (and every engine that sums exactly) yields the same double. If
+    a rating does not fit the decimal or the total overflows, the double average is used.
+    """
+    total = F.try_sum(exact)
+    exact_ok = (F.count(exact) == F.count(value)) & total.isNotNull()
+    return F.when(exact_ok, total.cast("double") / F.count(value)).otherwise(F.avg(value))
+
+
+def _stats(value: str = "rating_value", exact: str = "rating_exact"):
     return [
         F.count(value).alias("n"),
-        F.avg(value).alias("mean"),
+        exact_mean(value, exact).alias("mean"),
         F.max(value).alias("max"),
         F.min(value).alias("min"),
     ]
@@ -33,25 +53,32 @@ def _stats(value: str = "rating_value"):
 
 def rating_stats(records: DataFrame) -> DataFrame:
     """Count, mean, max and min of numeric ratings; no row when nothing is rated."""
-    return rated_movies(records).agg(*_stats()).filter(F.col("n") > 0)
+    recs = distinct_records(records, "rating")
+    rated = recs.select(numeric_rating("rating").alias("rating_value"), exact_rating().alias("rating_exact")).filter(
+        F.col("rating_value").isNotNull()
+    )
+    return rated.agg(*_stats()).filter(F.col("n") > 0)
 
 
 def rating_stats_by_source(records: DataFrame) -> DataFrame:
     """Rating statistics per source; sources without a numeric rating give no row."""
     recs = distinct_records(records, "source", "rating")
-    rated = recs.select(source_or_unknown().alias("source"), numeric_rating("rating").alias("rating_value")).filter(
-        F.col("rating_value").isNotNull()
-    )
+    rated = recs.select(
+        source_or_unknown().alias("source"), numeric_rating("rating").alias("rating_value"),
+        exact_rating().alias("rating_exact"),
+    ).filter(F.col("rating_value").isNotNull())
     return rated.groupBy("source").agg(*_stats())
 
 
 def rating_stats_by_genre(records: DataFrame) -> DataFrame:
     """Rating statistics per genre; each rated record counts once per distinct genre it lists."""
     recs = distinct_records(records, "genres", "rating")
-    rated = recs.select(numeric_rating("rating").alias("rating_value"), "genres").filter(
-        F.col("rating_value").isNotNull()
+    rated = recs.select(
+        numeric_rating("rating").alias("rating_value"), exact_rating().alias("rating_exact"), "genres"
+    ).filter(F.col("rating_value").isNotNull())
+    per_genre = rated.select(
+        "rating_value", "rating_exact", F.explode(F.array_distinct(non_null_items("genres"))).alias("genre")
     )
-    per_genre = rated.select("rating_value", F.explode(F.array_distinct(non_null_items("genres"))).alias("genre"))
     return per_genre.groupBy("genre").agg(*_stats())
 
 

@@ -81,3 +81,18 @@ def test_empty_input(spark):
     assert catalog.movie_count(empty).collect()[0].movies_count == 0
     assert genres.genre_distribution(empty).count() == 0
     assert ratings.rating_stats(empty).count() == 0
+
+
+def test_rating_means_do_not_depend_on_partitioning(spark, tables_dir):
+    from cinecat.sources.tables import read_table
+
+    raw = read_table(spark, tables_dir, "movie_records")
+    a = {r.genre: r.mean for r in ratings.rating_stats_by_genre(raw).collect()}
+    b = {r.genre: r.mean for r in ratings.rating_stats_by_genre(raw.repartition(13)).collect()}
+    assert a == b
+
+
+def test_mean_falls_back_for_ratings_too_long_for_decimals(spark):
+    rows = [dict(seq=1, title="a", rating="1" * 30), dict(seq=2, title="b", rating="1")]
+    (row,) = ratings.rating_stats(records(spark, rows)).collect()
+    assert row.n == 2 and abs(row.mean - (float("1" * 30) + 1) / 2) <= 1e-6 * row.mean
