@@ -63,3 +63,25 @@ def test_fetch_log_filter_pushed_down_and_seeds_broadcast(spark, tables_dir):
     text = plan(df)
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,200), IsNotNull(html)" in text
     assert "BroadcastHashJoin" in text
+
+
+def test_crawl_joins_only_detail_pages_with_the_frontier(spark, tables_dir):
+    from cinecat.plans.crawl_jobs import crawl_records
+
+    pages = read_table(spark, tables_dir, "fetched_pages")
+    feeds = read_table(spark, tables_dir, "list_feeds")
+    frontier = links.new_links(pages, feeds)
+    text = plan(crawl_records(pages, feeds, frontier))
+    # The page side is filtered by the detail-URL patterns before any join.
+    assert "films\\.my\\.test/films/[0-9]+$" in text
+    assert "LeftSemi" in text
+
+
+def test_broadcast_only_below_the_checked_size(spark):
+    from cinecat.functions.order import broadcast_if_small
+
+    def hinted(df):
+        return "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+
+    assert hinted(broadcast_if_small(spark.range(10), 50))
+    assert not hinted(broadcast_if_small(spark.range(100), 50))
