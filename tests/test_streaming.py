@@ -134,3 +134,18 @@ def test_hourly_counts_do_not_double_count_across_restarts(spark, tables_dir):
         utc_hour("fetched_at").alias("hour"), url_host("url").alias("host"), status_class().alias("status_class")
     ).agg(F.count(F.lit(1)).alias("pages"))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_progress_counts_admitted_records(spark, tables_dir):
+    (row,) = stream_jobs.stream_progress(spark, tables_dir, target=10).collect()
+    admitted = page_jobs.union_sources(spark, tables_dir).filter("title != '' AND title != '未知电影'").count()
+    assert (row.admitted, row.target, row.reached) == (admitted, 10, admitted >= 10)
+
+
+def test_streamed_crawl_equals_batch_per_source(spark, tables_dir):
+    got = {r.source: (r.records, r.links) for r in stream_jobs.stream_crawl_from_pages(spark, tables_dir).collect()}
+    records = page_jobs.union_sources(spark, tables_dir).filter("title != '' AND title != '未知电影'")
+    per_source = {r.source: r["count"] for r in records.groupBy("source").count().collect()}
+    link_counts = {r.source: r["count"] for r in page_jobs.new_links(spark, tables_dir).groupBy("source").count().collect()}
+    expected = {s: (per_source.get(s, 0), link_counts.get(s, 0)) for s in set(per_source) | set(link_counts)}
+    assert got == expected
