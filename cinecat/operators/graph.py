@@ -1,11 +1,12 @@
-"""Connected components of the genre co-occurrence graph.
-
-Nodes are distinct genres; an edge joins two different genres listed by the same record.
-Components are found by min-label propagation over the edge table: every node starts with
-its own name as label and repeatedly takes the smallest label among itself and its
-neighbours until no label changes. Each round is a join and a grouped minimum; the number
-of rounds is bounded by the graph's diameter. Lineage is cut every round with a
-checkpoint in the shared folder.
+"""Connected components by alternating star contraction.
+
+Each round points every node's larger neighbours, then its smaller ones, at the smallest
+node it knows. The graph shrinks towards one star per component, around its smallest
+member, in a number of rounds that grows with the logarithm of the graph and not with its
+diameter. The loop ends only when a round changes nothing, so labels are always final.
+Lineage is cut every round with a table in the shared folder.
+
+genre_components applies this to genres listed together by some record.
 """
 
 from __future__ import annotations
@@ -14,48 +15,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinecat.functions.order import checkpointed
-from cinecat.operators.genres import genre_cooccurrence, genre_vocabulary
-
-MAX_ROUNDS = 10_000
+from cinecat.operators.genres import genre_vocabulary
 
 
-def genre_edges(records: DataFrame) -> DataFrame:
-    """Directed edges (src, dst) between different co-occurring genres, both directions."""
-    cells = genre_cooccurrence(records)
-    return cells.filter(F.col("genre_a") != F.col("genre_b")).select(
-        F.col("genre_a").alias("src"), F.col("genre_b").alias("dst")
-    )
+def _signature(edges: DataFrame) -> tuple:
+    """Equal for equal edge sets: their number and two sums of hashes."""
+    key = F.xxhash64("node", "to")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.shiftright(key, 32)), F.sum(key.bitwiseAND(0xFFFFFFFF))).first())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
-    """Label each node with the smallest node name in its component; returns (node, label).
+def component_roots(edges: DataFrame) -> DataFrame:
+    """The smallest reachable node of each node: (node, to), without the smallest nodes themselves.
 
-    Each round's labels are kept in memory (spilling to disk) and lineage is cut with a
-    checkpoint in the shared folder every few rounds.
+    edges has two columns of one orderable type; direction, repeats and loops don't matter,
+    and rows with a NULL end are ignored.
     """
-    edges = checkpointed(edges)
-    labels = checkpointed(nodes.select(F.col("node"), F.col("node").alias("label")))
-    previous = None
-    for round_no in range(1, MAX_ROUNDS + 1):
-        proposed = (
-            edges.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        updated = labels.join(proposed, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
+    a, b = (F.col(c) for c in edges.columns)
+    stars = checkpointed(
+        edges.filter(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).distinct())
+    before, now = None, _signature(stars)
+    while now != before:
+        both = stars.union(stars.select("to", "node"))
+        least = both.groupBy("node").agg(F.min("to").alias("low"))
+        larger = (
+            both.join(least, "node").filter("to > node")
+            .select(F.col("to").alias("node"), F.least("node", "low").alias("to")).distinct()
         )
-        updated = checkpointed(updated) if round_no % checkpoint_every == 0 else updated.persist()
-        changed = updated.filter("changed").limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    return labels
+        root = larger.groupBy("node").agg(F.min("to").alias("low"))
+        smaller = larger.join(root, "node").filter("to > low").select(F.col("to").alias("node"), F.col("low").alias("to"))
+        stars = checkpointed(smaller.union(root.select("node", F.col("low").alias("to"))).distinct())
+        before, now = now, _signature(stars)
+    return stars
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label each node with the smallest node of its component; returns (node, label)."""
+    roots = component_roots(edges)
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("to", "node").alias("label"))
+
+
+def genre_edges(records: DataFrame) -> DataFrame:
+    """Edges that connect all genres of a record: its first genre with each other one."""
+    listed = F.filter("genres", lambda g: g.isNotNull())
+    return records.select(F.get(listed, F.lit(0)).alias("src"), F.explode(listed).alias("dst")).filter("src != dst").distinct()
 
 
 def genre_components(records: DataFrame) -> DataFrame:
