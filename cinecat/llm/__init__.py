@@ -1,0 +1 @@
+"""Operators that turn a document corpus into language-model training data."""

@@ -32,7 +32,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinecat.llm.common import gather_runs, python_stages, starts_of, text_batches
+from cinecat.llm.common import gather_runs, python_stages, schema_with, starts_of, text_batches
 
 #: How texts are split before encoding.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -223,7 +223,7 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                     for t in batch.column("tokens").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])
 
-    return encoded.mapInArrow(decode, encoded.schema.add("data", "binary"))
+    return encoded.mapInArrow(decode, schema_with(encoded, data="binary"))
 
 
 def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

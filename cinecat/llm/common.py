@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cinecat.session import run_dir, ship_package
 
@@ -39,6 +40,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def schema_with(df: DataFrame, **columns: str) -> StructType:
+    """The schema of df with more columns behind, given by name and type."""
+    out = StructType(list(df.schema.fields))
+    for name, kind in columns.items():
+        out.add(name, kind)
+    return out
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
