@@ -31,6 +31,8 @@ SAMPLE, SAMPLE_CHARS = 6_000, 20_000
 #: Probability from which on a word becomes a span.
 CONFIDENT = 0.9
 ROUNDS = 10
+#: Links added to the counts of every pair of labels.
+SMOOTHING = 5
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
@@ -179,14 +181,15 @@ def train(graph: Graph, rounds: int = 300, rate: float = 0.5, decay: float = 1e-
             step = step + decay * weights / len(known)
             seen += step**2
             weights -= rate * step / np.sqrt(seen)
-    share = truth.mean(0) + 1e-3
     for kind in (0, 1):
-        met = 20 * np.outer(share, share)
+        met = np.zeros((labels, labels))
         for a, b, how in graph.links:
             if how == kind:
                 met[known[a], known[b]] += 1
                 met[known[b], known[a]] += 1
-        field_.links[kind] = np.clip(np.log(met / met.sum() / np.outer(share, share)), -4, 4)
+        # Against what the labels' shares among these links would give; labels never seen there stay neutral.
+        chance = np.outer(met.sum(1), met.sum(0)) / max(1, met.sum())
+        field_.links[kind] = np.log((met + SMOOTHING) / (chance + SMOOTHING))
     return field_
 
 
