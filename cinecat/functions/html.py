@@ -49,7 +49,7 @@ class Element:
     def get(self, name: str) -> str | None:
         for k, v in self.attrs:
             if k == name:
-                return v
+                return v or ""  # an attribute without a value holds an empty one
         return None
 
     def classes(self) -> frozenset[str]:
@@ -290,24 +290,29 @@ def _escape_attr(s: str) -> str:
 
 
 def outer_html(el: Element) -> str:
+    """The element as HTML; a stack of its own serves markup nested to any depth."""
     out: list[str] = []
-    _write(el, out)
+    todo: list = [el]
+    while todo:
+        item = todo.pop()
+        if isinstance(item, Element):
+            attrs = "".join(f" {k}" if v is None else f' {k}="{_escape_attr(v)}"' for k, v in item.attrs)
+            out.append(f"<{item.tag}{attrs}>")
+            if item.tag in VOID:
+                continue
+            raw = item.tag in RAW_TEXT
+            todo.append(_Written(f"</{item.tag}>"))
+            todo += [_Written(c) if raw and type(c) is Text else c for c in reversed(item.children)]
+        elif type(item) is _Written:
+            out.append(item)
+        elif type(item) is Comment:
+            out.append(f"<!--{item}-->")
+        else:
+            out.append(_escape_text(item))
     return "".join(out)
 
 
-def _write(el: Element, out: list[str]) -> None:
-    out.append("<" + el.tag)
-    for k, v in el.attrs:
-        out.append(f" {k}" if v is None else f' {k}="{_escape_attr(v)}"')
-    out.append(">")
-    if el.tag in VOID:
-        return
-    raw = el.tag in RAW_TEXT
-    for c in el.children:
-        if isinstance(c, Element):
-            _write(c, out)
-        elif type(c) is Comment:
-            out.append(f"<!--{c}-->")
-        else:
-            out.append(str(c) if raw else _escape_text(c))
-    out.append(f"</{el.tag}>")
+class _Written(str):
+    """Text that goes out as it is."""
+
+    __slots__ = ()

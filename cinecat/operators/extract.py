@@ -73,6 +73,14 @@ def raw_extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(out)
 
 
+def _resolved(base: str, href: str) -> tuple[str | None, str | None]:
+    """The URL that href stands for, or the error that its form raises."""
+    try:
+        return urljoin(base, href), None
+    except ValueError as exc:
+        return None, f"{type(exc).__name__}: {exc}"
+
+
 def raw_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per list page: every href matched by its selectors, in selector then document order,
     with its position and the URL it resolves to against the page URL. The page's source,
@@ -93,7 +101,7 @@ def raw_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sels = [cache.setdefault(s, H.Selector(s)) for s in selectors or []]
                 hrefs = [h for matched in H.select_many(root, sels) for h in (el.get("href") for el in matched)
                          if h is not None]
-                found = [(pos, href, urljoin(url, href), None) for pos, href in enumerate(hrefs)]
+                found = [(pos, href, *_resolved(url, href)) for pos, href in enumerate(hrefs)]
             except Exception as exc:
                 found = [(None, None, None, f"{type(exc).__name__}: {exc}")]
             for pos, href, resolved, error in found:
@@ -109,14 +117,18 @@ def raw_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def spread(df: DataFrame) -> DataFrame:
     """Give the Python stage at least one partition per core.
 
-    Parsing HTML is CPU-bound Python, so a scan with fewer partitions than cores (one large
-    row group, a small micro-batch) would leave cores idle. Large inputs already arrive in
-    many splits and are not reshuffled; a stream is spread in every micro-batch.
+    Parsing HTML is CPU-bound Python, so tables that fit fewer splits than there are cores (or
+    a small micro-batch) would leave cores idle. Larger ones arrive in many splits and are not
+    reshuffled. Only the planner's size estimates are read, so no job runs for the decision.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
     if df.isStreaming:
         return df.repartition(target)
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    tables = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return df.repartition(target) if size < target * split else df
 
 
 def site_of(url: str | Column = "url") -> Column:

@@ -31,6 +31,11 @@ def _latest_key() -> F.Column:
     return pack_long_pair(F.unix_micros("fetched_at"), "page_id")
 
 
+def latest_fetches(fetches: DataFrame) -> DataFrame:
+    """url and page_id of each URL's latest fetch, from page_id, url and fetched_at."""
+    return fetches.groupBy("url").agg(F.max_by("page_id", _latest_key()).alias("page_id"))
+
+
 def latest_page_per_url(pages: DataFrame) -> DataFrame:
     """Per URL with a successful fetch: the latest successful page and the number of fetches."""
     ok_key = F.when(F.col("ok"), _latest_key())

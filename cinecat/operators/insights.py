@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinecat.functions.text import (
+    clean_list,
     film_year,
     is_admitted_title,
     non_null_items,
@@ -27,12 +28,13 @@ def duplicate_films_across_sites(records: DataFrame) -> DataFrame:
     """Films listed by more than one source: admitted records grouped by cleaned title and
     film year, keeping groups whose records come from two or more sources.
 
-    collect_set over sources is bounded by the number of sites, and the grouping combines
+    Records without a source or a film year can't show that two sites list the same film, so
+    they take no part. collect_set over sources is bounded by the number of sites, and the grouping combines
     map-side, so a film recurring everywhere stays one small row per map task.
     """
     recs = distinct_records(records, "title", "year", "release_date", "source").select(
-        strip_ws("title").alias("title"), film_year().alias("year"), source_or_unknown().alias("source")
-    )
+        strip_ws("title").alias("title"), film_year().alias("year"), "source"
+    ).filter("year is not null and source is not null")
     films = recs.filter(is_admitted_title("title")).groupBy("title", "year").agg(
         F.array_sort(F.collect_set("source")).alias("sources"), F.count(F.lit(1)).alias("records")
     )
@@ -98,3 +100,49 @@ def rating_histogram_by_source(records: DataFrame) -> DataFrame:
     )
     bucket = F.least(F.floor("r"), F.lit(RATING_BUCKETS - 1)).cast("int")
     return rated.groupBy("source", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def genre_spellings(records: DataFrame) -> DataFrame:
+    """Each cleaned genre label with its genre's spelling: (label, spelling).
+
+    Labels that differ only by case, width or padding are one genre, spelled like its most
+    frequent label; ties go to the smallest by code point. Only distinct labels pass through
+    Python.
+    """
+    ship_package(records.sparkSession)
+    labels = distinct_records(records, "genres").select(F.explode(clean_list("genres")).alias("label"))
+    keyed = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n")).withColumn("key", _label_key("label"))
+    best = Window.partitionBy("key").orderBy(F.desc("n"), "label")
+    return keyed.select("label", F.first("label").over(best).alias("spelling"))
+
+
+def normalize_genres(records: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Every record with one spelling per genre: snapshot, seq, url and genres.
+
+    Labels keep their order, and a genre listed twice stays at its first place. NULL lists
+    stay NULL and empty ones empty.
+    """
+    recs = distinct_records(records, "url", "genres").withColumn("genres", clean_list("genres"))
+    items = recs.select("snapshot", "seq", "url", F.col("genres").isNull().alias("none"), F.posexplode_outer("genres").alias("pos", "label"))
+    named = items.join(spellings, "label", "left")
+    placed = F.when(F.col("pos").isNotNull(), F.struct("pos", "spelling"))
+    lists = named.groupBy("snapshot", "seq", "url", "none").agg(F.array_sort(F.collect_list(placed)).alias("placed"))
+    genres = F.array_distinct(F.transform("placed", lambda p: p["spelling"]))
+    return lists.select("snapshot", "seq", "url", F.when(~F.col("none"), genres).alias("genres"))
+
+
+def crawl_lag_by_source(log: DataFrame, pages: DataFrame) -> DataFrame:
+    """Seconds between a page's fetch and the extraction of its records, per source.
+
+    log holds one extraction per extraction_id, in the crawler host's local time; rows of
+    either table that were delivered twice count once, and extractions of pages that are no
+    longer stored are left out. Slow clocks give negative lags, which count as they are.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    crawled = F.timestamp_diff("SECOND", epoch, F.col("crawl_time").cast("timestamp_ntz")) - F.col("utc_offset") * 60
+    runs = log.select("extraction_id", "page_id", source_or_unknown().alias("source"), crawled.alias("crawled")).distinct()
+    fetched = pages.select("page_id", F.unix_seconds("fetched_at").alias("fetched")).distinct()
+    lag = F.col("crawled") - F.col("fetched")
+    return runs.join(fetched, "page_id").groupBy("source").agg(
+        F.count(F.lit(1)).alias("records"), F.avg(lag).alias("mean_lag"), F.median(lag).alias("median_lag"),
+        F.min(lag).alias("min_lag"), F.max(lag).alias("max_lag"))

@@ -25,7 +25,7 @@ MAX_BROADCAST_SEEDS = 200_000
 
 def seed_pages(feeds: DataFrame) -> DataFrame:
     """One row per feed and page number i = 1..pages, with the list URL to fetch."""
-    pages = feeds.select(
+    pages = feeds.filter("pages >= 1").select(
         "feed", "source", "url_template", "first_value", "step",
         F.explode(F.sequence(F.lit(1), F.col("pages"))).alias("page"),
     )
@@ -149,9 +149,3 @@ def merge_seen_urls(seen: DataFrame, discovered: DataFrame) -> DataFrame:
 
 def update_seen_urls(pages: DataFrame, feeds: DataFrame, seen: DataFrame) -> DataFrame:
     return merge_seen_urls(seen, first_occurrences(extract_links(pages, feeds)))
-
-
-def resume_links(pages: DataFrame, feeds: DataFrame, seen: DataFrame) -> DataFrame:
-    """Links on fetched list pages the saved state has not queued yet, each once."""
-    firsts = first_occurrences(extract_links(pages, feeds))
-    return firsts.join(seen.select("url"), "url", "left_anti").select("url", "source", "first_page_id", "first_pos")

@@ -18,7 +18,7 @@ from cinecat.functions.text import (
     is_admitted_title,
     strip_ws,
 )
-from cinecat.schema import LIST_FIELDS, RECORD_FIELDS
+from cinecat.schema import RECORD_FIELDS
 
 
 def distinct_records(records: DataFrame, *cols: str) -> DataFrame:
@@ -27,12 +27,6 @@ def distinct_records(records: DataFrame, *cols: str) -> DataFrame:
     return records.select(*keep).distinct()
 
 
-def _cleaned(name: str) -> Column:
-    if name in LIST_FIELDS:
-        return clean_list(name).alias(name)
-    return strip_ws(name).alias(name)
-
-
 def clean_columns(df: DataFrame, skip: tuple[str, ...] = ("snapshot",)) -> DataFrame:
     """Strip white space from every string column and list item, dropping blank items.
 
@@ -95,13 +89,20 @@ def rejected_records(records: DataFrame) -> DataFrame:
     )
 
 
+#: Positions of a snapshot that one task cuts in cap_movies.
+SEQ_RANGE = 1 << 17
+
+
 def cap_movies(records: DataFrame, n: int = 2000) -> DataFrame:
     """Within each snapshot, the n admitted records with the smallest seq.
 
-    row_number() <= n is planned with a partial per-snapshot limit before the shuffle, so a
-    snapshot holding a large share of all rows sends at most n rows per map task.
+    The cut is made within ranges of seq first, so a snapshot holding a large share of all
+    rows is sorted by many tasks, and only the first n of each range meet in one.
     """
     admitted = distinct_records(records, "title").select("snapshot", "seq", strip_ws("title").alias("title"))
     admitted = admitted.filter(is_admitted_title("title"))
-    w = Window.partitionBy("snapshot").orderBy("seq")
-    return admitted.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
+    in_range = Window.partitionBy("snapshot", F.floor(F.col("seq") / SEQ_RANGE)).orderBy("seq")
+    in_snapshot = Window.partitionBy("snapshot").orderBy("seq")
+    for window in (in_range, in_snapshot):
+        admitted = admitted.withColumn("_rn", F.row_number().over(window)).filter(F.col("_rn") <= n).drop("_rn")
+    return admitted

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cinecat.functions.order import ranked
 from cinecat.functions.text import clean_list, default_title, is_admitted_title
-from cinecat.operators import extract, links
+from cinecat.operators import extract, fetch, links
 from cinecat.operators.reports import catalog_summary, genre_stats_json
 from cinecat.schema import EXTRACTED_SCHEMA
 from cinecat.session import run_dir
@@ -25,16 +25,15 @@ from cinecat.sources.writers import write_json_lines, write_text
 
 
 def crawl_records(pages: DataFrame, feeds: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Records of fetched detail pages that a frontier link leads to, with default titles.
+    """One record, with a default title, per fetched detail page that a frontier link leads to.
 
-    Only pages whose URL is in the frontier are parsed; the frontier is joined by URL
-    before the Python extraction stage, so other pages never reach it. Pages are first
-    narrowed to successful fetches of detail-page URLs, so list pages (including the
-    constantly refetched first list page) never enter the join's shuffle.
+    A film page that was fetched again counts once, as its latest successful fetch. Which
+    pages to parse is settled on narrow columns, so only their bodies enter the last join and
+    the Python extraction stage.
     """
     detail = pages.filter(links.successful(pages) & extract.site_of("url").isNotNull())
-    wanted = detail.join(frontier.select("url"), "url", "left_semi")
-    recs = extract.extract_records(wanted)
+    latest = fetch.latest_fetches(detail).join(frontier.select("url"), "url", "left_semi").select("page_id")
+    recs = extract.extract_records(detail.join(latest, "page_id", "left_semi"))
     return recs.withColumn("title", default_title("title"))
 
 

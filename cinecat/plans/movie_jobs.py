@@ -53,8 +53,9 @@ def rejected_records(spark: SparkSession, tables_dir: str, out_dir: str | None =
     )
     cleaned = records.clean_columns(raw, skip=("snapshot", "raw_url", "raw_title", "reason"))
     outcome = F.when(F.col("reason").isNull(), "admitted").otherwise("quarantine").alias("outcome")
-    cleaned.select("*", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out)
-    return spark.read.parquet(f"{out}/outcome=quarantine").select(
+    split = cleaned.select("*", outcome)
+    split.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    return spark.read.schema(split.schema).parquet(out).filter("outcome = 'quarantine'").select(
         "snapshot", "seq", F.col("raw_url").alias("url"), "raw_title", "reason"
     )
 
@@ -297,3 +298,11 @@ def genre_alias_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_histogram_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.rating_histogram_by_source(_records(spark, tables_dir))
+
+
+def normalize_genres(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table of genre spellings and apply it to every record's genres."""
+    out = out_dir or run_dir(spark, "genre_spellings")
+    recs = _records(spark, tables_dir)
+    insights.genre_spellings(recs).write.mode("overwrite").parquet(out)
+    return insights.normalize_genres(recs, spark.read.parquet(out))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinecat.operators import extract, fetch, links
+from cinecat.operators import extract, fetch, insights, links
 from cinecat.schema import SEEN_URLS_SCHEMA
 from cinecat.session import run_dir
 from cinecat.sources import versioned
@@ -100,9 +100,15 @@ def update_seen_urls(spark: SparkSession, tables_dir: str, state_dir: str | None
 
 
 def resume_crawl_after_stop(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Links still to queue after a stop: written as the frontier and added to the crawl state."""
+    """Links still to queue after a stop: written as the frontier and added to the crawl state.
+
+    The state is a versioned table under out_dir; the first run starts from the seen_urls
+    table, and a later one skips what earlier ones queued.
+    """
     out = out_dir or run_dir(spark, "resume")
     pages, feeds, seen = _pages(spark, tables_dir), _feeds(spark, tables_dir), _seen(spark, tables_dir)
+    if current := versioned.current_path(spark, f"{out}/crawl_state"):
+        seen = spark.read.schema(SEEN_URLS_SCHEMA).parquet(current)
     firsts = links.first_occurrences(links.extract_links(pages, feeds))
     firsts.write.mode("overwrite").parquet(f"{out}/discovered")
     discovered = spark.read.parquet(f"{out}/discovered")
@@ -112,3 +118,5 @@ def resume_crawl_after_stop(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(f"{out}/frontier")
 
 
+def crawl_lag_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.crawl_lag_by_source(read_table(spark, tables_dir, "extraction_log"), _pages(spark, tables_dir))

@@ -58,12 +58,13 @@ def publish_latest_snapshot(spark: SparkSession, tables_dir: str, target_dir: st
     """
     target = target_dir or run_dir(spark, "published")
     newest = snapshots.newest_candidate(_files(spark, tables_dir))
+    snapshots.allow_repeated_keys(newest)
     report = newest.select("path", "name", snapshots.element_count("body").alias("records"), F.col("size").alias("bytes"))
     report.write.mode("overwrite").parquet(f"{target}/_report")
     report = spark.read.parquet(f"{target}/_report")
     row = report.first()
     if row is not None and row["records"] is not None:
-        copied = snapshots.publish_snapshot(snapshots.parse_records(newest, strict=False, keep=()), f"{target}/{row['name']}")
+        copied = snapshots.publish_snapshot(snapshots.parse_records(newest, strict=False, keep=(), any_element=True), f"{target}/{row['name']}")
         if copied != row["records"]:
             raise RuntimeError(f"published {copied} records of {row['name']}, expected {row['records']}")
     return report

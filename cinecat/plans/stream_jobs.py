@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinecat.operators import extract, fetch, links
 from cinecat.operators.catalog import admitted_versions
 from cinecat.plans.movie_jobs import catalog_schema, merge_into_catalog
 from cinecat.schema import EXTRACTED_SCHEMA, FETCHED_PAGES_SCHEMA
@@ -133,17 +134,24 @@ def stream_snapshot_ingest(spark: SparkSession, tables_dir: str, work: str | Non
 
 def stream_crawl_from_pages(spark: SparkSession, tables_dir: str, cap: int | None = None,
                             work: str | None = None, pages: DataFrame | None = None) -> DataFrame:
-    """The whole crawl as two streams over arriving pages: links into the frontier and
-    admitted records into the movie table (up to cap). Returns one row per site with the
-    records admitted so far and the links discovered for it."""
+    """The whole crawl as streams over arriving pages: links into the frontier, admitted
+    records into the movie table (up to cap), and the fetches of film pages.
+
+    Returns one row per site with its crawled films so far and the links discovered for it. A
+    film counts once, as its latest fetch, and only if a link leads to it, whichever of the
+    two arrived first; so the result equals the crawl of all stored pages at once."""
     w = _work(spark, "stream_crawl_from_pages", work)
     src = pages if pages is not None else stream_table(spark, tables_dir, "fetched_pages")
     feeds = read_table(spark, tables_dir, "list_feeds")
     append_to(P.new_link_stream(src, feeds), f"{w}/frontier", f"{w}/checkpoints/frontier")
     append_to(P.movie_stream(src, cap), f"{w}/movies", f"{w}/checkpoints/movies")
+    detail = src.filter(links.successful(src) & extract.site_of("url").isNotNull()).select("page_id", "url", "fetched_at")
+    append_to(detail, f"{w}/fetches", f"{w}/checkpoints/fetches")
     movies = spark.read.schema(EXTRACTED_SCHEMA).parquet(f"{w}/movies")
+    fetches = spark.read.schema("page_id bigint, url string, fetched_at timestamp").parquet(f"{w}/fetches")
     frontier = spark.read.schema("url string, source string").parquet(f"{w}/frontier")
-    admitted = movies.groupBy("source").agg(F.count(F.lit(1)).alias("records"))
+    latest = fetch.latest_fetches(fetches).join(frontier.select("url"), "url", "left_semi").select("page_id")
+    admitted = movies.join(latest, "page_id", "left_semi").groupBy("source").agg(F.count(F.lit(1)).alias("records"))
     found = frontier.groupBy("source").agg(F.count(F.lit(1)).alias("links"))
     return admitted.join(found, "source", "full_outer").select(
         "source", F.coalesce("records", F.lit(0)).alias("records"), F.coalesce("links", F.lit(0)).alias("links")

@@ -130,7 +130,18 @@ SEEN_URLS_SCHEMA = T.StructType(
     ]
 )
 
+EXTRACTION_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("extraction_id", T.LongType()),
+        T.StructField("page_id", T.LongType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("crawl_time", T.StringType()),
+        T.StructField("utc_offset", T.IntegerType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
+    "extraction_log": EXTRACTION_LOG_SCHEMA,
     "movie_records": MOVIE_RECORDS_SCHEMA,
     "fetched_pages": FETCHED_PAGES_SCHEMA,
     "list_feeds": LIST_FEEDS_SCHEMA,

@@ -1,9 +1,10 @@
 """Movie snapshot files: listing, choosing, parsing and publishing.
 
 A snapshot is one UTF-8 JSON array of record objects. Bodies are parsed on the JVM with
-Spark's VARIANT functions: parse_json rejects malformed text, and schema_of_variant lets a
-strict read reject elements that are not objects and values of the wrong type, which a
-plain from_json would silently coerce to strings or NULL.
+from_json into an array of VARIANT: malformed text gives NULL, each element is parsed on its
+own, so a file may be larger than the largest VARIANT, and schema_of_variant lets a strict
+read reject elements that are not objects and values of the wrong type. The last of repeated
+keys in an object counts.
 
 Strict reads (a single chosen snapshot) fail the job on any defect. Tolerant reads (many
 files) mark a file unreadable instead and carry on.
@@ -48,7 +49,11 @@ def newest_candidate(files: DataFrame, name: str | None = None) -> DataFrame:
 def parsed_array(body: str | Column = "body") -> Column:
     """The body as ARRAY<VARIANT>, or NULL when it is not valid JSON or not an array."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_variant_get(F.try_parse_json(b), "$", "array<variant>")
+    return F.from_json(b, "array<variant>", {"maxStringLen": str(2**31 - 1), "allowNonNumericNumbers": "false"})
+
+
+def allow_repeated_keys(files: DataFrame) -> None:
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def is_object(element: Column) -> Column:
@@ -76,21 +81,24 @@ def _field(element: Column, name: str, strict: bool) -> Column:
 
 
 def parse_records(files: DataFrame, strict: bool, fields: tuple[str, ...] = RECORD_FIELDS,
-                  keep: tuple[str, ...] = ("path", "name")) -> DataFrame:
+                  keep: tuple[str, ...] = ("path", "name"), any_element: bool = False) -> DataFrame:
     """One row per array element of each file's body: kept columns, seq and record fields.
 
     strict: malformed JSON, a non-array body, a non-object element or a value of the wrong
-    type fails the job. Otherwise unreadable files yield no rows.
+    type fails the job. Otherwise unreadable files yield no rows. With any_element, elements
+    that are not objects count as records without fields.
     """
+    allow_repeated_keys(files)
     if strict:
-        parsed = F.parse_json("body")
-        arr = F.variant_get(parsed, "$", "array<variant>")
-        checked = F.when(
+        arr = parsed_array("body")
+        checked = F.when(arr.isNull(), F.raise_error(F.lit("snapshot is not a valid JSON array"))).when(
             ~F.forall(arr, is_object), F.raise_error(F.lit("snapshot element is not an object"))
         ).otherwise(arr)
         with_arr = files.select(*keep, checked.alias("arr"))
     else:
-        with_arr = files.select(*keep, parsed_array("body").alias("arr")).filter(F.forall("arr", is_object))
+        with_arr = files.select(*keep, parsed_array("body").alias("arr"))
+        if not any_element:
+            with_arr = with_arr.filter(F.forall("arr", is_object))
     if strict:
         # The outer generator keeps Catalyst from inferring a size(arr) > 0 filter and pushing
         # the failing parse below the file selection; empty arrays give one NULL row, dropped here.
@@ -114,6 +122,7 @@ def latest_snapshot(files: DataFrame, name: str | None = None) -> DataFrame:
 
 def snapshot_status(files: DataFrame) -> DataFrame:
     """Per snapshot file: whether it is readable and, if so, its number of records."""
+    allow_repeated_keys(files)
     parsed = snapshot_candidates(files).select("path", parsed_array("body").alias("arr"))
     ok = F.coalesce(F.col("arr").isNotNull() & F.forall("arr", is_object), F.lit(False))
     return parsed.select("path", ok.alias("ok"), F.when(ok, F.size("arr").cast("long")).alias("records"))

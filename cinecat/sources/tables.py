@@ -43,5 +43,12 @@ def read_stream(spark: SparkSession, folder: str, name: str, glob: str | None =
 
 
 def stream_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Stream the table stored as base/<name>.parquet."""
+    """Stream the table stored as base/<name>.parquet, a folder of files or a single one.
+
+    Files that land in the folder later join later batches.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return read_stream(spark, table_path(base, name), name)
     return read_stream(spark, base, name, glob=f"{name}.parquet")

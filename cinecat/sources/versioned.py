@@ -73,12 +73,18 @@ def commit(df: DataFrame, root: str) -> str:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder this job wrote to its final name (atomic on HDFS-like file systems)."""
+    """Move a folder this job wrote to its final name (atomic on HDFS-like file systems).
+
+    An existing target is never touched: the job's own folder is removed and an error raised.
+    """
     fs, src = _fs(spark, source)
     dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
+    if fs.exists(dst):
+        remove_own(spark, source)
+        raise FileExistsError(f"{target} exists already")
     if not fs.rename(src, dst):
         raise RuntimeError(f"could not rename {source} to {target}")
 

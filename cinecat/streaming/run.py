@@ -11,15 +11,12 @@ the last run stopped, without reprocessing committed input. Sinks are exactly-on
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from cinecat.sources import versioned
 
-log = logging.getLogger(__name__)
-
 
 def _start(writer, checkpoint: str, available_now: bool, interval: str | None):
     writer = writer.option("checkpointLocation", checkpoint)
@@ -59,8 +56,3 @@ def each_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     if wait:
         q.awaitTermination()
     return q
-
-
-def log_progress(batch: DataFrame, batch_id: int) -> None:
-    for row in batch.collect():
-        log.info("batch %d: %s", batch_id, row.asDict())

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cinecat.operators import genres, links
-from cinecat.plans import page_jobs, stream_jobs
+from cinecat.plans import crawl_jobs, page_jobs, stream_jobs
 from cinecat.sources.tables import read_stream, read_table
 
 
@@ -142,10 +142,19 @@ def test_progress_counts_admitted_records(spark, tables_dir):
     assert (row.admitted, row.target, row.reached) == (admitted, 10, admitted >= 10)
 
 
-def test_streamed_crawl_equals_batch_per_source(spark, tables_dir):
+def test_streamed_crawl_equals_batch_crawl(spark, tables_dir):
     got = {r.source: (r.records, r.links) for r in stream_jobs.stream_crawl_from_pages(spark, tables_dir).collect()}
-    records = page_jobs.union_sources(spark, tables_dir).filter("title != '' AND title != '未知电影'")
-    per_source = {r.source: r["count"] for r in records.groupBy("source").count().collect()}
+    (batch,) = crawl_jobs.crawl_snapshot_from_pages(spark, tables_dir).collect()
+    assert sum(records for records, _ in got.values()) == batch.movies_count
+    assert sum(found for _, found in got.values()) == batch.links
     link_counts = {r.source: r["count"] for r in page_jobs.new_links(spark, tables_dir).groupBy("source").count().collect()}
-    expected = {s: (per_source.get(s, 0), link_counts.get(s, 0)) for s in set(per_source) | set(link_counts)}
-    assert got == expected
+    assert {s: found for s, (_, found) in got.items() if found} == link_counts
+
+
+@pytest.mark.parametrize("job, table", [
+    (stream_jobs.stream_dedup_pages, "fetched_pages"), (stream_jobs.stream_genre_counts, "movie_records"),
+    (stream_jobs.stream_snapshot_ingest, "snapshot_files")])
+def test_table_stored_as_folder_streams_like_a_file(spark, tables_dir, job, table):
+    folder = tempfile.mkdtemp(prefix="cinecat-folders-")
+    read_table(spark, tables_dir, table).repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    assert sorted(map(str, job(spark, folder).collect())) == sorted(map(str, job(spark, tables_dir).collect()))
