@@ -113,11 +113,13 @@ def genre_record_counts(records: DataFrame) -> DataFrame:
 
 
 def genre_vocabulary(records: DataFrame, admitted_only: bool = False) -> DataFrame:
-    """Distinct genre items, optionally only from admitted records."""
-    recs = distinct_records(records, "genres", "title") if admitted_only else distinct_records(records, "genres")
+    """Distinct genre items, optionally only from admitted records.
+
+    Copies of a record add no genre, so only the genres themselves are deduplicated.
+    """
     if admitted_only:
-        recs = recs.filter(is_admitted_title(strip_ws("title")))
-    return recs.select(F.explode("genres").alias("genre")).filter(F.col("genre").isNotNull()).distinct()
+        records = records.filter(is_admitted_title(strip_ws("title")))
+    return records.select(F.explode("genres").alias("genre")).filter(F.col("genre").isNotNull()).distinct()
 
 
 def combination_key(genres: str | Column = "genres") -> Column:

@@ -81,13 +81,18 @@ def extract_links(pages: DataFrame, feeds: DataFrame) -> DataFrame:
 
     One row per distinct (page_id, pos); replayed list pages collapse after extraction.
     """
+    return delivered_links(pages, feeds).distinct()
+
+
+def delivered_links(pages: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Kept links of every delivery of a list page, so a replayed page's links repeat."""
     rows = link_rows(list_pages(pages, feeds)).filter(F.col("error").isNull())
-    return filter_links(rows).select("page_id", "pos", "source", "href", "url", "fetched_at").distinct()
+    return filter_links(rows).select("page_id", "pos", "source", "href", "url", "fetched_at")
 
 
 def first_occurrences(links: DataFrame) -> DataFrame:
     """One row per resolved URL: source, page_id, pos and fetch time of its first occurrence
-    by (page_id, pos). Duplicates from refetched list pages combine map-side."""
+    by (page_id, pos). Repeated links, also of replayed pages, combine map-side."""
     key = pack_order("page_id", "pos")
     agg = links.groupBy("url").agg(F.min(F.struct(key.alias("k"), "source", "fetched_at")).alias("f"))
     return agg.select(
@@ -101,7 +106,7 @@ def first_occurrences(links: DataFrame) -> DataFrame:
 
 def new_links(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     """Deduplicated discovered links: each resolved URL once, at its first occurrence."""
-    return first_occurrences(extract_links(pages, feeds)).select("url", "source", "first_page_id", "first_pos")
+    return first_occurrences(delivered_links(pages, feeds)).select("url", "source", "first_page_id", "first_pos")
 
 
 def route_pages(pages: DataFrame, feeds: DataFrame, links: DataFrame | None = None) -> DataFrame:
@@ -148,4 +153,4 @@ def merge_seen_urls(seen: DataFrame, discovered: DataFrame) -> DataFrame:
 
 
 def update_seen_urls(pages: DataFrame, feeds: DataFrame, seen: DataFrame) -> DataFrame:
-    return merge_seen_urls(seen, first_occurrences(extract_links(pages, feeds)))
+    return merge_seen_urls(seen, first_occurrences(delivered_links(pages, feeds)))

@@ -109,7 +109,7 @@ def resume_crawl_after_stop(spark: SparkSession, tables_dir: str, out_dir: str |
     pages, feeds, seen = _pages(spark, tables_dir), _feeds(spark, tables_dir), _seen(spark, tables_dir)
     if current := versioned.current_path(spark, f"{out}/crawl_state"):
         seen = spark.read.schema(SEEN_URLS_SCHEMA).parquet(current)
-    firsts = links.first_occurrences(links.extract_links(pages, feeds))
+    firsts = links.first_occurrences(links.delivered_links(pages, feeds))
     firsts.write.mode("overwrite").parquet(f"{out}/discovered")
     discovered = spark.read.parquet(f"{out}/discovered")
     fresh = discovered.join(seen.select("url"), "url", "left_anti")
