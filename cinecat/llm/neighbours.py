@@ -184,7 +184,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                     [*part.schema.names, "one", "seconds"])
 
     blocks_of = F.get(F.array(*[F.lit(int(b)) for b in blocks]), "one")
-    visits = asked.mapInArrow(routed, schema_with(asked, one="integer", seconds="binary")).select(
+    # Walking the index is heavy for its few bytes, so queries are spread by number, not by size.
+    spread = asked.repartition(max(query_blocks, spark.sparkContext.defaultParallelism))
+    visits = spread.mapInArrow(routed, schema_with(asked, one="integer", seconds="binary")).select(
         "*", F.pmod(F.xxhash64("query"), F.lit(query_blocks)).cast("int").alias("queries"),
         F.explode(F.sequence(F.lit(0), blocks_of - 1)).alias("block"))
     dealt = entries.select(
