@@ -22,8 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cinecat.functions.order import pack_long_pair
-from cinecat.llm.common import python_stages, stored, text_batches
+from cinecat.llm.common import python_stages, schema_with, stored, text_batches
 
 #: Shorter lines are never dropped: a few words in common don't make a passage.
 MIN_WORDS = 5
@@ -35,6 +34,7 @@ SLOT_BITS = 26
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _REPLACED, _WHOLE, _DELETED = 0, 1, 2
+_KEY = "decimal(38,0)"
 
 
 def _signed(values: list[int] | np.ndarray) -> pa.Array:
@@ -117,13 +117,23 @@ def _shared_halves(docs: DataFrame) -> np.ndarray:
     return out
 
 
-def _order(doc_id: str | Column, line: str | Column) -> Column:
-    """Document order of a line as one number; documents without an id come last."""
-    return pack_long_pair(F.coalesce(doc_id, F.lit(1 << 59)), line)
+def _order() -> Column:
+    """Document order of a line as one number: by doc_id, hash of the text, and line number.
+
+    Documents without an id come last, ordered by the whole hash; 31 bits of it tell apart
+    different texts with the same id.
+    """
+    def power(bits: int) -> Column:
+        return F.lit(str(1 << bits)).cast(_KEY)
+
+    text = F.col("text_hash")
+    known = F.col("doc_id").cast(_KEY) * power(31) + F.shiftrightunsigned(text, 33).cast(_KEY)
+    unknown = power(95) + text.cast(_KEY)
+    return (F.coalesce(known, unknown).cast(_KEY) * power(31) + F.col("line").cast(_KEY)).cast(_KEY)
 
 
 def _all_lines(docs: DataFrame) -> DataFrame:
-    """Every line that counts: doc_id, line, line_key; words and shared where variants are due."""
+    """Every line that counts: doc_id, text_hash, line, line_key; words and shared where variants are due."""
     bitmap = docs.sparkSession.sparkContext.broadcast(_shared_halves(docs))
 
     def shared_half(key: int) -> bool:
@@ -143,12 +153,13 @@ def _all_lines(docs: DataFrame) -> DataFrame:
                     shared.append(flags)
                     kept.append(b" ".join(words).decode("utf-8", "replace") if flags else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(numbers, pa.int32()), _signed(keys),
-                 pa.array(shared, pa.int32()), pa.array(kept, pa.string())],
-                ["doc_id", "line", "line_key", "shared", "words"])
+                [*(batch.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "text_hash")),
+                 pa.array(numbers, pa.int32()), _signed(keys), pa.array(shared, pa.int32()), pa.array(kept, pa.string())],
+                ["doc_id", "text_hash", "line", "line_key", "shared", "words"])
 
-    schema = docs.select("doc_id").schema.add("line", "integer").add("line_key", "long").add("shared", "integer").add("words", "string")
-    return stored(docs.select("doc_id", "text").mapInArrow(split, schema), "line-dedup-lines")
+    schema = schema_with(docs.select("doc_id"), text_hash="long", line="integer", line_key="long", shared="integer", words="string")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return stored(rows.mapInArrow(split, schema), "line-dedup-lines")
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +184,7 @@ def _edited_lines(lines: DataFrame) -> DataFrame:
     """Per line key with an earlier line one edit away: line_key and earlier (its order)."""
     texts = stored(
         lines.filter("words is not null").groupBy("line_key").agg(
-            F.min(_order("doc_id", "line")).alias("first"), F.min("words").alias("words"), F.max("shared").alias("shared")),
+            F.min(_order()).alias("first"), F.min("words").alias("words"), F.max("shared").alias("shared")),
         "line-dedup-suspects")
     variants = texts.select("words", "shared", "first").mapInArrow(_variants, "key long, role byte, first decimal(38,0)")
     role, first = F.col("role"), F.col("first")
@@ -190,23 +201,29 @@ def _edited_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _verdicts(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash, line and kept of every line that counts."""
+    python_stages(docs.sparkSession)
+    lines = _all_lines(docs)
+    firsts = lines.groupBy("line_key").agg(F.min(_order()).alias("first"))
+    known = firsts.join(_edited_lines(lines), "line_key", "left").select(
+        "line_key", "first", F.col("earlier").isNotNull().alias("edited"))
+    # An edited line is dropped wherever it comes after the line that it resembles.
+    return lines.join(known, "line_key").select(
+        "doc_id", "text_hash", "line", (~F.col("edited") & (_order() == F.col("first"))).alias("kept"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """One row per line of at least MIN_WORDS words: doc_id, line (from 0) and kept.
 
     A line is kept unless an earlier one, by doc_id and line number, has the same words or,
     from EDIT_WORDS words on, all but one edit of them; white space doesn't matter. An
     earlier line counts even if it is dropped itself. NULL and empty texts have no lines.
-    Documents without an id come last, and rows that repeat a doc_id keep or lose a line
-    together. Other columns are ignored.
+    Documents without an id come last; they and rows that repeat a doc_id are ordered by a
+    hash of their text. Only rows equal in doc_id and text keep or lose a line together.
+    Other columns are ignored.
     """
-    python_stages(docs.sparkSession)
-    lines = _all_lines(docs)
-    firsts = lines.groupBy("line_key").agg(F.min(_order("doc_id", "line")).alias("first"))
-    known = firsts.join(_edited_lines(lines), "line_key", "left").select(
-        "line_key", "first", F.col("earlier").isNotNull().alias("edited"))
-    # An edited line is dropped wherever it comes after the line that it resembles.
-    return lines.join(known, "line_key").select(
-        "doc_id", "line", (~F.col("edited") & (_order("doc_id", "line") == F.col("first"))).alias("kept"))
+    return _verdicts(docs).drop("text_hash")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -215,9 +232,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     A document that loses its last word this way is dropped. Other texts, NULL ones too,
     stay as they are.
     """
-    gone = repeated_lines(docs).filter("not kept").groupBy(F.col("doc_id").alias("_id")).agg(
+    gone = _verdicts(docs).filter("not kept").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.collect_set("line").alias("_gone"))
     rest = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn(
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    joined = docs.join(gone, same, "left").withColumn(
         "text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
     return joined.filter(F.col("_gone").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)

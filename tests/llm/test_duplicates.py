@@ -57,6 +57,17 @@ def test_documents_lose_repeated_lines_only(spark):
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_documents_that_share_an_id_or_have_none_lose_their_own_lines_only(spark):
+    shared = "one two three four five six"
+    for doc_id in (None, 7, -(2**63), 2**63 - 1):
+        texts = [f"own first line of document {i}\n{shared}\nown last line of document {i}" if i % 2 else
+                 f"own first line of document {i}\nown middle line of document {i}" for i in range(60)]
+        docs = spark.createDataFrame([(doc_id, t) for t in texts], "doc_id long, text string")
+        kept = [r.text for r in lines.drop_repeated_lines(docs).collect()]
+        assert len(kept) == 60 and sum(shared in t for t in kept) == 1
+        assert sorted(t.replace(f"\n{shared}", "") for t in kept) == sorted(t.replace(f"\n{shared}", "") for t in texts)
+
+
 def plain_fingerprint(text):
     words = (text or "").lower().split()
     if not words:
