@@ -18,10 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinecat.llm.common import gather_runs, python_stages, starts_of, stored, text_batches
+from cinecat.llm.common import gather_runs, python_stages, schema_with, starts_of, stored, text_batches
 from cinecat.operators.graph import component_roots
 
 SHINGLE_WORDS = 4
@@ -51,15 +51,16 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (the 64 bits as a long) of every document."""
+    """doc_id, text_hash and fingerprint (the 64 bits as a long) of every document."""
     python_stages(docs.sparkSession)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches):
             found = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(found)], ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, docs.select("doc_id").schema.add("fingerprint", "long"))
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return rows.mapInArrow(hashed, schema_with(docs.select("doc_id"), text_hash="long", fingerprint="long"))
 
 
 def segments(max_bits: int) -> list[tuple[int, int]]:
@@ -168,6 +169,17 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 1 <<
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def _components(prints: DataFrame, name: Column, max_bits: int) -> DataFrame:
+    """fingerprint and component_id, the smallest name in its component, of each fingerprint."""
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min(name).alias("first")), "simhash-nodes")
+    roots = component_roots(fingerprint_links(nodes.select("fingerprint"), max_bits)).withColumnRenamed(
+        "node", "fingerprint")
+    members = nodes.join(roots, "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("to", "fingerprint").alias("root"))
+    names = members.groupBy("root").agg(F.min("first").alias("component_id"))
+    return members.join(names, "root").select("fingerprint", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
 
@@ -178,24 +190,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     each get a row.
     """
     prints = stored(fingerprints(docs, shingle_words), "simhash-fingerprints")
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash-nodes")
-    roots = component_roots(fingerprint_links(nodes.select("fingerprint"), max_bits)).withColumnRenamed(
-        "node", "fingerprint")
-    members = nodes.join(roots, "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("to", "fingerprint").alias("root"))
-    names = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = members.join(names, "root").select("fingerprint", "component_id")
+    named = _components(prints, F.col("doc_id"), max_bits)
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents whose doc_id names their component, with all their columns.
+    """One document of each component, with all its columns.
 
-    Rows equal in doc_id and text stay once. Rows without a doc_id can't be told apart and
-    stay as they are.
+    It is the one with the smallest doc_id; among rows that share it, or if none has an id,
+    the one with the smallest hash of its text. Rows equal in doc_id and text stay once.
     """
-    named = near_duplicates(docs, shingle_words, max_bits).filter("doc_id = component_id").select(
-        F.col("doc_id").alias("_kept")).distinct()
-    kept = docs.filter("doc_id is not null").join(named, F.col("doc_id") == F.col("_kept"), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"]).unionByName(docs.filter("doc_id is null"))
+    prints = stored(fingerprints(docs, shingle_words), "simhash-fingerprints")
+    name = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_hash")
+    named = _components(prints, name, max_bits).select(
+        F.col("component_id.doc_id").alias("_kept"), F.col("component_id.text_hash").alias("_hash")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.xxhash64("text") == F.col("_hash"))
+    return docs.join(named, same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -102,6 +102,13 @@ def test_simhash_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(group))
 
 
+def test_groups_without_ids_leave_one_document(spark):
+    copied, known, other = (" ".join(random.Random(i).choices("abcdefgh", k=90)) for i in range(3))
+    rows = [*[(None, copied)] * 9, (None, copied.upper()), (4, known), (4, known.upper()), (None, known), (None, other)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == sorted([(0, copied), (4, known), (0, other)])
+
+
 def test_every_close_pair_is_linked(spark):
     rng = np.random.default_rng(3)
     start = rng.integers(0, 2**63, 400, dtype=np.uint64)
