@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -103,6 +104,29 @@ def test_urls_follow_rules_and_models(spark):
     assert urls.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_url_scores_equal_exact_counts(spark):
+    rng = random.Random(8)
+    # Random paths, so that almost every context is new.
+    rows = [("a://" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyzé-_/", k=300)), i % 3 - 1) for i in range(3000)]
+    seen = [Counter(), Counter()]
+    for url, label in rows:
+        data = b"\x02" * 5 + url.encode() + b"\x03"
+        for at in range(5, len(data)) if label >= 0 else ():
+            for order in range(6):
+                seen[label].update([(data[at - order:at], None), (data[at - order:at], data[at])])
+    got = {r.url: r.score for r in urls.score_urls(spark.createDataFrame(rows, "url string, taught int")).collect()}
+    for url, _ in rows[:60]:
+        data, total = b"\x02" * 5 + url.encode() + b"\x03", 0.0
+        for at in range(5, len(data)):
+            for counts, sign in zip(seen, (-1, 1), strict=True):
+                chance = 1 / 256
+                for order in range(6):
+                    context = data[at - order:at]
+                    chance = (counts[context, data[at]] + urls.PRIOR * chance) / (counts[context, None] + urls.PRIOR)
+                total += sign * np.log(chance)
+        assert abs(got[url] - total / (len(data) - 5)) < 1e-9
+
+
 def test_patterns_equal_plain_expressions():
     rng = random.Random(6)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
