@@ -11,10 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinecat.llm import byte_bpe, lines, mixing, neighbours, personal_data, quality, simhash, token_files, toxicity, urls
+from cinecat.llm import (
+    byte_bpe, lines, manifest, mixing, neighbours, personal_data, piece_bpe, quality, simhash, token_files, toxicity, urls)
 from cinecat.llm.common import table
 
-WORD_VOCABULARY, BYTE_RANKS = "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken"
+WORD_VOCABULARY, BYTE_RANKS, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"
 
 #: What is known about sites: the longest rule that fits a page decides.
 URL_RULES = [
@@ -96,3 +97,27 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, personal_data.KINDS), F.sha2(personal_data.spans_text(base), 256).alias("base_sha256"),
         personal_data.spans_text("spans").alias("spans"))
+
+
+def piece_tokens(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode and decode every document by word pieces; digests of the ids and of the text."""
+    model = piece_bpe.read_model(spark, tokenizer_file(PIECE_MODEL, tokenizers))
+    return piece_bpe.round_trip(table(spark, tables, "documents"), model).drop("tokens")
+
+
+def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Prove that every document belongs to the corpus, with a drill on altered documents.
+
+    One document in seven is checked with a wrong length, which its proof must expose:
+    verified is false exactly there, except where no length is known.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    seen = F.when(altered, manifest.leaf(*(F.col(f) + 1 if f == "n_chars" else f for f in fields)))
+    proved = manifest.merkle_manifest(
+        table(spark, tables, "documents"), manifest.leaf(*fields), "lang", "doc_id", [seen.alias("seen")])
+    beside = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"),
+        manifest.fold(F.coalesce("seen", "leaf"), "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
