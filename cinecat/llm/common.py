@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinecat.session import run_dir, ship_package
@@ -40,6 +41,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, order: list[Column], by: str | None = None) -> DataFrame:
+    """Add rank, each row's place from 0 in a total order, and size, the number of rows.
+
+    With by, both are counted within each value of that column. Spark sorts the rows by
+    range; a row's rank is its place in its partition plus the rows before that partition.
+    The sorted rows are stored, so a repeated task sees the same ones.
+    """
+    group = F.lit(0) if by is None else F.col(by)
+    laid = stored(rows.orderBy(*([] if by is None else [group.asc_nulls_first()]), *order).withColumns(
+        {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}), "numbered")
+    whole = Window.partitionBy("_group")
+    earlier = whole.orderBy("_in").rowsBetween(Window.unboundedPreceding, -1)
+    parts = laid.groupBy(group.alias("_group"), F.col("_part").alias("_in")).agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
+    parts = parts.select("_group", "_in", F.sum("_n").over(whole).alias("size"),
+                         (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return laid.join(parts, group.eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_in"))).select(
+        *rows.columns, (F.col("_place") + F.col("_shift")).alias("rank"), "size")
+
+
 def schema_with(df: DataFrame, **columns: str) -> StructType:
     """The schema of df with more columns behind, given by name and type."""
     out = StructType(list(df.schema.fields))

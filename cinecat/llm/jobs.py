@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecat.llm import (
-    byte_bpe, lines, manifest, mixing, neighbours, personal_data, piece_bpe, quality, simhash, token_files, toxicity, urls)
+    byte_bpe, lines, manifest, mixing, neighbours, personal_data, phrases, piece_bpe, quality, simhash, token_files, toxicity,
+    urls)
 from cinecat.llm.common import table
 
 WORD_VOCABULARY, BYTE_RANKS, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"
@@ -99,6 +100,11 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
         personal_data.spans_text("spans").alias("spans"))
 
 
+def language_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that stick together best, per language."""
+    return phrases.collocations(table(spark, tables, "documents"))
+
+
 def piece_tokens(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document by word pieces; digests of the ids and of the text."""
     model = piece_bpe.read_model(spark, tokenizer_file(PIECE_MODEL, tokenizers))

@@ -15,10 +15,10 @@ never joined with nodes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinecat.llm.common import stored
+from cinecat.llm.common import numbered, stored
 
 #: Levels of the tree that one digit covers, and digits of a block: 2 ** 10 rows when nodes pair up.
 DIGIT_LEVELS, BLOCK_DIGITS = 5, 2
@@ -41,24 +41,6 @@ def fold(node: str | Column, proof: str | Column) -> Column:
                        lambda below, step: digest(step["before"], below, step["after"]))
 
 
-def _numbered(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """Add rank, from 0 in each tree, and size, the number of its leaves.
-
-    Spark sorts the rows by range; a row's rank is its place in its partition, plus the rows
-    of its tree in earlier ones. The sorted rows are stored, so a repeated task sees the same.
-    """
-    rows = stored(
-        rows.orderBy(F.col("tree").asc_nulls_first(), *order)
-        .withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}), "manifest-rows")
-    whole = Window.partitionBy("tree")
-    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = rows.groupBy("tree", "part").agg(F.min("place").alias("first"), F.count("*").alias("n")).select(
-        F.col("tree").alias("of"), F.col("part").alias("in"), F.sum("n").over(whole).alias("size"),
-        (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
-    return rows.join(parts, F.col("tree").eqNullSafe(F.col("of")) & (F.col("part") == F.col("in"))).select(
-        "tree", (F.col("place") + F.col("shift")).alias("rank"), "size", "hash", "item")
-
-
 def _layers(hashes: Column, levels: Column, fanout: int) -> Column:
     """The hashes of a run of nodes, and of all levels above it up to its own node."""
     def above(layers: Column, _: Column) -> Column:
@@ -144,9 +126,9 @@ def merkle_manifest(rows: DataFrame, row_digest: Column, group: str, order: str,
     columns to carry along: they, but not the rows' other columns, are shuffled.
     """
     leaves = rows.select(F.col(group).alias("tree"), row_digest.alias("hash"), F.struct(F.col(order).alias("by"), *(keep or [])).alias("item"))
-    tiers = _tiers(_numbered(leaves, [F.col("item.by").asc_nulls_first(), F.col("hash")]), fanout)
+    tiers = _tiers(numbered(leaves, [F.col("item.by").asc_nulls_first(), F.col("hash")], "tree"), fanout)
     subroots = tiers[-1].select(F.lit(0).alias("tree"), "hash", F.struct(F.col("tree").alias("by")).alias("item"))
-    top = _tiers(_numbered(subroots, [F.col("item.by").asc_nulls_first()]), fanout)
+    top = _tiers(numbered(subroots, [F.col("item.by").asc_nulls_first()], "tree"), fanout)
     root = top[-1].select("tree", F.array().cast("array<struct<before:string,after:string>>").alias("path"), F.struct(
         F.col("hash").alias("root")).alias("roots"))
     groups = _opened(top, root, fanout).select(
