@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cinecat.operators import approx, catalog, genres, insights, ratings, records, reports
+from cinecat.operators import approx, catalog, films, genres, insights, ratings, records, reports
 from cinecat.operators.graph import genre_components as components
 from cinecat.schema import MOVIE_RECORDS_SCHEMA, RECORD_FIELDS
 from cinecat.session import run_dir
@@ -306,3 +306,11 @@ def normalize_genres(spark: SparkSession, tables_dir: str, out_dir: str | None =
     recs = _records(spark, tables_dir)
     insights.genre_spellings(recs).write.mode("overwrite").parquet(out)
     return insights.normalize_genres(recs, spark.read.parquet(out))
+
+
+def unify_film_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return films.unify_film_catalog(_records(spark, tables_dir))
+
+
+def film_page_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return films.film_page_history(_records(spark, tables_dir))

@@ -47,9 +47,15 @@ def newest_candidate(files: DataFrame, name: str | None = None) -> DataFrame:
 
 
 def parsed_array(body: str | Column = "body") -> Column:
-    """The body as ARRAY<VARIANT>, or NULL when it is not valid JSON or not an array."""
+    """The body as ARRAY<VARIANT>, or NULL when it is not valid JSON or not an array.
+
+    Spark's reader stops at the end of the first value, so text behind it would pass unseen.
+    The body is therefore read as the first of two items: anything behind it breaks the list.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, "array<variant>", {"maxStringLen": str(2**31 - 1), "allowNonNumericNumbers": "false"})
+    both = F.from_json(F.concat(F.lit("["), b, F.lit(",[]]")), "array<array<variant>>", {
+        "maxStringLen": str(2**31 - 1), "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
+    return F.when(F.size(both) == 2, F.get(both, 0))
 
 
 def allow_repeated_keys(files: DataFrame) -> None:

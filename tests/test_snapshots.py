@@ -75,3 +75,18 @@ def test_ties_in_time_go_to_greater_name(spark):
             ("/b", "movies_2_items_20230101_000000.json", 1, t, body([B]))]
     got = snapshots.latest_snapshot(files(spark, rows)).collect()
     assert [r.title for r in got] == ["乙"]
+
+
+@pytest.mark.parametrize(("text", "count"), [
+    ('[{"title":"b"}]', 1), (' [ ] \n', 0), ('[{"title":"b"}] <html>', None), ('[{"title":"a"}][{"title":"b"}]', None),
+    ('[{"title":"a"}],[{"title":"b"}]', None), ("[{'title':'e'}]", None), ('{"title":"a"}', None), ("", None), ("null", None),
+    ('[{"title":"a"},]', None), ('[{"title":"a"}', None), ('[{"title":"a"}]]', None), ('[{"title":"a]["}]', 1)])
+def test_only_one_whole_array_is_a_snapshot(spark, text, count):
+    name = "movies_1_items_20240101_000000.json"
+    one = files(spark, [("/p", name, 1, dt.datetime(2024, 1, 1), text)])
+    (status,) = snapshots.snapshot_status(one).collect()
+    assert (status.ok, status.records) == (count is not None, count)
+    assert one.select(snapshots.element_count("body")).head()[0] == count
+    if count is None:
+        with pytest.raises(Exception):
+            snapshots.latest_snapshot(one).collect()
