@@ -31,7 +31,7 @@ _RAW_SCHEMA = (
 )
 
 _LINK_SCHEMA = (
-    "page_id long, pos int, href string, url string, source string, link_prefix string, fetched_us long, error string"
+    "page_id long, pos int, href string, url string, source string, feed string, link_prefix string, fetched_us long, error string"
 )
 
 
@@ -83,19 +83,19 @@ def _resolved(base: str, href: str) -> tuple[str | None, str | None]:
 
 def raw_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per list page: every href matched by its selectors, in selector then document order,
-    with its position and the URL it resolves to against the page URL. The page's source,
+    with its position and the URL it resolves to against the page URL. The page's source, feed,
     link prefix and fetch time pass through."""
     cache: dict = {}
     schema = pa.schema(
         [("page_id", pa.int64()), ("pos", pa.int32()), ("href", pa.string()), ("url", pa.string()),
-         ("source", pa.string()), ("link_prefix", pa.string()), ("fetched_us", pa.int64()), ("error", pa.string())]
+         ("source", pa.string()), ("feed", pa.string()), ("link_prefix", pa.string()), ("fetched_us", pa.int64()), ("error", pa.string())]
     )
     for batch in batches:
         cols = batch.to_pydict()
         out = {name: [] for name in schema.names}
         rows = zip(cols["page_id"], cols["url"], cols["html"], cols["link_selectors"],
-                   cols["source"], cols["link_prefix"], cols["fetched_us"])
-        for page_id, url, html, selectors, source, prefix, fetched in rows:
+                   cols["source"], cols["feed"], cols["link_prefix"], cols["fetched_us"])
+        for page_id, url, html, selectors, source, feed, prefix, fetched in rows:
             try:
                 root = H.parse(html)
                 sels = [cache.setdefault(s, H.Selector(s)) for s in selectors or []]
@@ -106,7 +106,7 @@ def raw_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found = [(None, None, None, f"{type(exc).__name__}: {exc}")]
             for pos, href, resolved, error in found:
                 for k, v in (("page_id", page_id), ("pos", pos), ("href", href), ("url", resolved),
-                             ("source", source), ("link_prefix", prefix), ("fetched_us", fetched), ("error", error)):
+                             ("source", source), ("feed", feed), ("link_prefix", prefix), ("fetched_us", fetched), ("error", error)):
                     out[k].append(v)
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
@@ -214,13 +214,13 @@ def extract_site(pages: DataFrame, source: str) -> DataFrame:
 
 def link_rows(list_pages: DataFrame) -> DataFrame:
     """Every href of each list page with its position, resolved URL and the page's source,
-    link prefix and fetch time.
+    feed, link prefix and fetch time.
 
-    list_pages needs page_id, url, html, link_selectors, source, link_prefix and fetched_at.
+    list_pages needs page_id, url, html, link_selectors, source, feed, link_prefix and fetched_at.
     """
     ship_package(list_pages.sparkSession)
     prepared = spread(list_pages).select(
-        "page_id", "url", "html", "link_selectors", "source", "link_prefix",
+        "page_id", "url", "html", "link_selectors", "source", "feed", "link_prefix",
         F.unix_micros("fetched_at").alias("fetched_us"),
     )
     return prepared.mapInArrow(raw_links, _LINK_SCHEMA).withColumn(

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinecat.operators import extract, fetch, insights, links
+from cinecat.operators import extract, fetch, insights, links, listings
 from cinecat.schema import SEEN_URLS_SCHEMA
 from cinecat.session import run_dir
 from cinecat.sources import versioned
@@ -120,3 +120,11 @@ def resume_crawl_after_stop(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def crawl_lag_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.crawl_lag_by_source(read_table(spark, tables_dir, "extraction_log"), _pages(spark, tables_dir))
+
+
+def film_list_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.film_list_history(_pages(spark, tables_dir), _feeds(spark, tables_dir))
+
+
+def fetch_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.fetch_referrers(_pages(spark, tables_dir), _feeds(spark, tables_dir))
