@@ -32,7 +32,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinecat.llm.common import gather_runs, python_stages, schema_with, starts_of, text_batches
+from cinecat.llm.common import gather_runs, lean, python_stages, schema_with, starts_of, text_batches
 
 #: How texts are split before encoding.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -132,7 +132,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
         known: dict[bytes, list[int]] = {}
-        for batch in batches:
+        for batch in lean(batches):
             lengths_out, data_out = [], []
             for lengths, data in zip(batch.column("lengths").to_pylist(), batch.column("data").to_pylist(), strict=True):
                 data, ends = zstandard.decompress(data), starts_of(_unpacked(lengths)).tolist()
@@ -159,7 +159,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, answers = None, {}
-        for batch in batches:
+        for batch in lean(batches):
             for row in range(batch.num_rows):
                 name, part = batch.column("block")[row].as_py(), batch.column("part")[row].as_py()
                 lengths, data = (_unpacked(batch.column(c)[row].as_py()) for c in ("lengths", "data"))
@@ -218,7 +218,7 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = table.value.__getitem__
-        for batch in batches:
+        for batch in lean(batches):
             data = [t if t is None else b"".join(map(token, np.frombuffer(t, "<u4").tolist()))
                     for t in batch.column("tokens").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -48,15 +49,24 @@ def numbered(rows: DataFrame, order: list[Column], by: str | None = None) -> Dat
     range; a row's rank is its place in its partition plus the rows before that partition.
     The sorted rows are stored, so a repeated task sees the same ones.
     """
-    group = F.lit(0) if by is None else F.col(by)
-    laid = stored(rows.orderBy(*([] if by is None else [group.asc_nulls_first()]), *order).withColumns(
+    grouping = [] if by is None else [F.col(by).asc_nulls_first()]
+    laid = stored(rows.orderBy(*grouping, *order).withColumns(
         {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}), "numbered")
+    if by is None:
+        # One number for each partition.
+        parts = sorted(laid.groupBy("_part").agg(F.min("_place"), F.count("*")).collect())
+        ends = list(accumulate(n for _, _, n in parts))
+        shifts = [0] * (parts[-1][0] + 1 if parts else 1)
+        for (part, first, n), end in zip(parts, ends, strict=True):
+            shifts[part] = end - n - first
+        return laid.select(*rows.columns, (F.col("_place") + F.get(F.lit(shifts).cast("array<long>"), F.col("_part"))).alias("rank"),
+                           F.lit(ends[-1] if ends else 0).cast("long").alias("size"))
     whole = Window.partitionBy("_group")
     earlier = whole.orderBy("_in").rowsBetween(Window.unboundedPreceding, -1)
-    parts = laid.groupBy(group.alias("_group"), F.col("_part").alias("_in")).agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
+    parts = laid.groupBy(F.col(by).alias("_group"), F.col("_part").alias("_in")).agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
     parts = parts.select("_group", "_in", F.sum("_n").over(whole).alias("size"),
                          (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
-    return laid.join(parts, group.eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_in"))).select(
+    return laid.join(parts, F.col(by).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_in"))).select(
         *rows.columns, (F.col("_place") + F.col("_shift")).alias("rank"), "size")
 
 
@@ -72,9 +82,21 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def lean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; memory of earlier ones goes back to the system.
+
+    Arrow keeps freed memory for later use, so without this each worker of an executor would
+    hold on to the most it ever needed, also while it waits for other stages.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Each batch with its texts as Python strings; NULL texts become empty."""
-    for batch in batches:
+    for batch in lean(batches):
         yield batch, [t or "" for t in batch.column(column).to_pylist()]
 
 

@@ -26,10 +26,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinecat.llm.common import numbered, python_stages, stored, text_batches
+from cinecat.llm.common import lean, numbered, python_stages, stored, text_batches
 
 #: Words in a block, except that texts stay whole.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 400_000
 #: Numbers on a tile's side, and tiles on a side of the square that may hold dense ones.
 SIDE, NEAR = 512, 8
 #: A tile is dense from this share of filled cells.
@@ -115,74 +115,63 @@ def _followed(phrases: np.ndarray, words: np.ndarray, length: int) -> tuple[np.n
     return places, phrases[places], words[places]
 
 
-def _numbers(value: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(value.as_py(), "<i8")
-
-
 def _named_words(blocks: DataFrame, words: DataFrame) -> DataFrame:
     """Each block's text as word numbers; -1 for rare words and the ends of pieces."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             texts = []
             for places, size, known in zip(*(batch.column(c) for c in ("places", "size", "known")), strict=True):
                 numbers = np.full(size.as_py(), -1, "<i8")
                 numbers[known.values.field("place").to_numpy()] = known.values.field("id").to_numpy()
                 texts.append(numbers[np.frombuffer(places.as_py(), "<u4")].tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("block"), pa.array(texts, pa.binary()), pa.array(texts, pa.binary())],
-                                             ["block", "words", "phrases"])
+            yield pa.RecordBatch.from_arrays([batch.column("block"), pa.array(texts, pa.binary())], ["block", "words"])
 
     listed = blocks.select("block", "lang", F.posexplode("words").alias("place", "phrase")).filter("place > 0")
     known = listed.join(words, ["lang", "phrase"]).groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("known"))
     return stored(blocks.select("block", "places", F.size("words").alias("size")).join(known, "block").mapInArrow(
-        name, "block long, words binary, phrases binary"), "phrase-texts")
+        name, "block long, words binary"), "phrase-texts")
+
+
+def _longer(phrases: np.ndarray, words: np.ndarray, known: pa.Scalar, length: int) -> np.ndarray:
+    """The numbers of phrases one word longer, by the block's table of (left, right, id)."""
+    longer = np.full(len(phrases), -1, "<i8")
+    places, left, right = _followed(phrases, words, length)
+    if known.is_valid and len(places):
+        width = int(right.max()) + 1
+        first, second, ids = (known.values.field(c).to_numpy() for c in ("left", "right", "id"))
+        pairs = first * width + second
+        order = np.argsort(pairs)
+        wanted = left * width + right
+        at = order[np.minimum(np.searchsorted(pairs, wanted, sorter=order), len(pairs) - 1)]
+        longer[places] = np.where((first[at] == left) & (second[at] == right), ids[at], -1)
+    return longer
 
 
 def _pairs(texts: DataFrame, length: int) -> DataFrame:
     """Counts of (phrase of `length` words, next word) in each block."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, phrases, words in zip(*(batch.column(c) for c in ("block", "phrases", "words")), strict=True):
-                _, left, right = _followed(_numbers(phrases), _numbers(words), length)
+        for batch in lean(batches):
+            for row in range(batch.num_rows):
+                words = phrases = np.frombuffer(batch.column("words")[row].as_py(), "<i8")
+                for shorter in range(1, length):
+                    phrases = _longer(phrases, words, batch.column(f"known{shorter}")[row], shorter)
+                _, left, right = _followed(phrases, words, length)
                 if len(left):
-                    # A language's numbers are consecutive: counting from the block's first puts its tiles at the origin.
+                    # Counting from the block's most frequent numbers puts its dense tiles at the origin.
                     first, second = left.min(), right.min()
                     left, right, counts = count_pairs(left - first, right - second)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(left), block.as_py())), pa.array(left + first), pa.array(right + second), pa.array(counts)],
-                        ["block", "left", "right", "n"])
+                        [pa.array(np.full(len(left), batch.column("block")[row].as_py())), pa.array(left + first),
+                         pa.array(right + second), pa.array(counts)], ["block", "left", "right", "n"])
 
     return texts.mapInArrow(count, "block long, left long, right long, n long")
 
 
-def _named_phrases(texts: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
-    """The same texts with the numbers of phrases one word longer."""
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            longer = []
-            for phrases, words, known in zip(*(batch.column(c) for c in ("phrases", "words", "known")), strict=True):
-                places, left, right = _followed(_numbers(phrases), _numbers(words), length)
-                width = int(right.max()) + 1
-                first, second, ids = (known.values.field(c).to_numpy() for c in ("left", "right", "id"))
-                pairs = first * width + second
-                order = np.argsort(pairs)
-                wanted = left * width + right
-                at = np.minimum(np.searchsorted(pairs, wanted, sorter=order), len(pairs) - 1)
-                numbers = np.full(len(phrases.as_py()) // 8, -1, "<i8")
-                numbers[places] = np.where(pairs[order[at]] == wanted, ids[order[at]], -1)
-                longer.append(numbers.tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("words"), pa.array(longer, pa.binary())],
-                                             ["block", "words", "phrases"])
-
-    known = _pairs(texts, length).join(frequent, ["left", "right"]).groupBy("block").agg(
-        F.collect_list(F.struct("left", "right", "id")).alias("known"))
-    return texts.join(known, "block").mapInArrow(name, "block long, words binary, phrases binary")
-
-
-def frequent_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
-    """Phrases of up to max_words words that occur min_count times, and each language's words.
-
-    The first table has lang, phrase (joined by spaces), size and a, the occurrences; the
-    second has lang and n, the occurrences of all words.
+def frequent_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Phrases of up to max_words words that occur min_count times or more.
+
+    Returns the phrases (ids, the numbers of their words; a, the occurrences; lang for single
+    words), the words (id, word), and each language's total of words (lang, n).
     """
     python_stages(docs.sparkSession)
     blocks = _blocks(docs)
@@ -190,17 +179,22 @@ def frequent_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[D
     words = listed.filter("phrase != '\\n'").groupBy("lang", "phrase").agg(F.sum("count").alias("a")).filter(F.col("a") >= min_count)
     words = numbered(words, [F.col("lang"), F.desc("a"), F.col("phrase")]).withColumnRenamed("rank", "id")
     texts = _named_words(blocks, words.select("lang", "phrase", "id"))
-    next_word = words.select(F.col("id").alias("right"), F.col("phrase").alias("word"))
-    phrases, found = words, words.select("lang", "phrase", F.lit(1).alias("size"), "a")
+    phrases = words.select("id", F.array("id").alias("ids"), "a", "lang")
+    found = phrases.drop("id")
     for length in range(1, max_words):
         frequent = _pairs(texts, length).groupBy("left", "right").agg(F.sum("n").alias("a")).filter(F.col("a") >= min_count)
-        spelled = frequent.join(phrases.select(F.col("id").alias("left"), "lang", "phrase"), "left").join(next_word, "right").select(
-            "left", "right", "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "a")
-        phrases = numbered(spelled, [F.col("lang"), F.desc("a"), F.col("phrase")]).withColumnRenamed("rank", "id")
-        found = found.unionByName(phrases.select("lang", "phrase", F.lit(length + 1).alias("size"), "a"))
+        frequent = numbered(frequent, [F.desc("a"), F.col("left"), F.col("right")]).withColumnRenamed("rank", "id")
+        start = F.array("left")
+        spelled = frequent
+        if length > 1:
+            spelled, start = frequent.join(phrases.select(F.col("id").alias("left"), "ids"), "left"), F.col("ids")
+        phrases = spelled.select("id", F.concat(start, F.array("right")).alias("ids"), "a", F.lit(None).cast("string").alias("lang"))
+        found = found.unionByName(phrases.drop("id"))
         if length + 1 < max_words:
-            texts = _named_phrases(texts, phrases.select("left", "right", "id"), length)
-    return found, blocks.groupBy("lang").agg(F.sum("n").alias("n"))
+            known = _pairs(texts, length).join(frequent.select("left", "right", "id"), ["left", "right"]).groupBy("block").agg(
+                F.collect_list(F.struct("left", "right", "id")).alias(f"known{length}"))
+            texts = texts.join(known, "block")
+    return found, words.select("id", F.col("phrase").alias("word")), blocks.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, covered: int = 50, top: int = 2000) -> DataFrame:
@@ -216,28 +210,30 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, cover
     NULL lang is `und`, repeated rows count each time, and texts without frequent words, like
     an empty table, give no rows. Ties go to more occurrences, then to the phrase in byte order.
     """
-    found, totals = frequent_phrases(docs, max_words, min_count)
-    longer = found.filter("size > 1")
-
-    def part(start: str, length: str, name: str):
-        return F.expr(f"array_join(slice(split(phrase, ' '), {start}, {length}), ' ')").alias(name)
-
-    inside = longer.filter("size > 2").select("lang", "phrase", F.col("a").alias("most"), F.explode(
-        F.expr("flatten(transform(sequence(2, size - 1), m -> transform(sequence(1, size - m + 1), s -> struct(s, m))))")).alias("cut"))
-    inside = inside.select("lang", part("cut.s", "cut.m", "phrase"), "most").groupBy("lang", "phrase").agg(F.max("most").alias("most"))
-    kept = longer.join(inside, ["lang", "phrase"], "left").filter(F.expr(f"most is null or 100 * most < {covered} * a"))
-
-    cuts = kept.select("lang", "phrase", "a", F.explode(F.expr("sequence(1, size - 1)")).alias("k"), "size")
-    cuts = cuts.select("lang", "phrase", "a", "k", part("1", "k", "first"), part("k + 1", "size - k", "rest"))
-    cuts = cuts.join(found.select("lang", F.col("phrase").alias("first"), F.col("a").alias("l")), ["lang", "first"]).join(
-        found.select("lang", F.col("phrase").alias("rest"), F.col("a").alias("r")), ["lang", "rest"])
+    found, words, totals = frequent_phrases(docs, max_words, min_count)
+    longer = found.filter("size(ids) > 1").drop("lang")
+
+    inside = longer.filter("size(ids) > 2").select(F.col("a").alias("most"), F.explode(F.expr(
+        "flatten(transform(sequence(2, size(ids) - 1), m -> transform(sequence(1, size(ids) - m + 1), s -> slice(ids, s, m))))")).alias("ids"))
+    inside = inside.groupBy("ids").agg(F.max("most").alias("most"))
+    kept = longer.join(inside, "ids", "left").filter(F.expr(f"most is null or 100 * most < {covered} * a"))
+
+    cuts = kept.select("ids", "a", F.explode(F.expr("sequence(1, size(ids) - 1)")).alias("k"))
+    cuts = cuts.select("*", F.expr("slice(ids, 1, k)").alias("first"), F.expr("slice(ids, k + 1, size(ids))").alias("rest"))
+    cuts = cuts.join(found.select(F.col("ids").alias("first"), F.col("a").alias("l"), "lang"), "first").join(
+        found.select(F.col("ids").alias("rest"), F.col("a").alias("r")), "rest")
     exact = "cast({} as decimal(15, 0))".format
     cuts = cuts.withColumn("score", F.expr(f"(1000000 * {exact('a')} * {exact('a')}) div ({exact('l')} * {exact('r')})"))
-    scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")).select(
-        "lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-
-    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
-    scored = scored.withColumn("part", F.pmod(F.hash("phrase"), F.lit(RANKING_PARTS)))
-    best = scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).filter(F.col("rank") <= top)
-    best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= top)
+    # The cut after the first word names the language.
+    scored = cuts.groupBy("ids", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"), F.max("lang").alias("lang")).select(
+        "lang", "ids", "a", "cut.l", "cut.r", "cut.score", F.pmod(F.hash("ids"), F.lit(RANKING_PARTS)).alias("part"))
+
+    # Only phrases that can be among the first are spelled out, ties included.
+    order = [F.desc("score"), F.desc("a")]
+    for within in (["lang", "part"], ["lang"]):
+        scored = scored.withColumn("rank", F.rank().over(Window.partitionBy(*within).orderBy(*order))).filter(F.col("rank") <= top)
+    spelled = scored.select("lang", "ids", "a", "l", "r", "score", F.posexplode("ids").alias("place", "id")).join(words, "id").groupBy(
+        "lang", "ids", "a", "l", "r", "score").agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("words"))
+    spelled = spelled.withColumn("phrase", F.array_join("words.word", " "))
+    best = spelled.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order, "phrase"))).filter(F.col("rank") <= top)
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
