@@ -115,7 +115,13 @@ def _followed(phrases: np.ndarray, words: np.ndarray, length: int) -> tuple[np.n
     return places, phrases[places], words[places]
 
 
-def _named_words(blocks: DataFrame, words: DataFrame) -> DataFrame:
+def _frequent(counts: DataFrame, key: list[str], min_count: int) -> DataFrame:
+    """The blocks' counts of keys that occur min_count times in all; a is how often."""
+    total = F.sum("n").over(Window.partitionBy(*key)).alias("a")
+    return stored(counts.select("*", total).filter(F.col("a") >= min_count).drop("n"), "phrase-counts")
+
+
+def _named_words(blocks: DataFrame, listed: DataFrame, words: DataFrame) -> DataFrame:
     """Each block's text as word numbers; -1 for rare words and the ends of pieces."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in lean(batches):
@@ -126,7 +132,6 @@ def _named_words(blocks: DataFrame, words: DataFrame) -> DataFrame:
                 texts.append(numbers[np.frombuffer(places.as_py(), "<u4")].tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("block"), pa.array(texts, pa.binary())], ["block", "words"])
 
-    listed = blocks.select("block", "lang", F.posexplode("words").alias("place", "phrase")).filter("place > 0")
     known = listed.join(words, ["lang", "phrase"]).groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("known"))
     return stored(blocks.select("block", "places", F.size("words").alias("size")).join(known, "block").mapInArrow(
         name, "block long, words binary"), "phrase-texts")
@@ -175,14 +180,20 @@ def frequent_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[D
     """
     python_stages(docs.sparkSession)
     blocks = _blocks(docs)
-    listed = blocks.select("lang", F.inline(F.arrays_zip(F.col("words").alias("phrase"), F.col("counts").alias("count"))))
-    words = listed.filter("phrase != '\\n'").groupBy("lang", "phrase").agg(F.sum("count").alias("a")).filter(F.col("a") >= min_count)
-    words = numbered(words, [F.col("lang"), F.desc("a"), F.col("phrase")]).withColumnRenamed("rank", "id")
-    texts = _named_words(blocks, words.select("lang", "phrase", "id"))
+    listed = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word")).filter("place > 0")
+    listed = _frequent(listed.select("block", "lang", "place", F.col("word.words").alias("phrase"), F.col("word.counts").alias("n")),
+                       ["lang", "phrase"], min_count)
+    words = numbered(listed.select("lang", "phrase", "a").distinct(), [F.col("lang"), F.desc("a"), F.col("phrase")]).withColumnRenamed("rank", "id")
+    texts = _named_words(blocks, listed, words.select("lang", "phrase", "id"))
     phrases = words.select("id", F.array("id").alias("ids"), "a", "lang")
     found = phrases.drop("id")
     for length in range(1, max_words):
-        frequent = _pairs(texts, length).groupBy("left", "right").agg(F.sum("n").alias("a")).filter(F.col("a") >= min_count)
+        pairs = _pairs(texts, length)
+        if length + 1 < max_words:
+            pairs = _frequent(pairs, ["left", "right"], min_count)
+            frequent = pairs.select("left", "right", "a").distinct()
+        else:
+            frequent = pairs.groupBy("left", "right").agg(F.sum("n").alias("a")).filter(F.col("a") >= min_count)
         frequent = numbered(frequent, [F.desc("a"), F.col("left"), F.col("right")]).withColumnRenamed("rank", "id")
         start = F.array("left")
         spelled = frequent
@@ -191,7 +202,7 @@ def frequent_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[D
         phrases = spelled.select("id", F.concat(start, F.array("right")).alias("ids"), "a", F.lit(None).cast("string").alias("lang"))
         found = found.unionByName(phrases.drop("id"))
         if length + 1 < max_words:
-            known = _pairs(texts, length).join(frequent.select("left", "right", "id"), ["left", "right"]).groupBy("block").agg(
+            known = pairs.join(frequent.select("left", "right", "id"), ["left", "right"]).groupBy("block").agg(
                 F.collect_list(F.struct("left", "right", "id")).alias(f"known{length}"))
             texts = texts.join(known, "block")
     return found, words.select("id", F.col("phrase").alias("word")), blocks.groupBy("lang").agg(F.sum("n").alias("n"))
