@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinecat.functions.order import broadcast_if_small, pack_order, unpack_major, unpack_minor
+from cinecat.functions.text import is_admitted_title, strip_ws
 from cinecat.operators.extract import link_rows
 from cinecat.session import ship_package
 
@@ -70,7 +71,7 @@ def _urljoin(base: pd.Series, href: pd.Series) -> pd.Series:
 def resolve_links(df: DataFrame, base: str = "page_url", href: str = "href", out: str = "url") -> DataFrame:
     """Resolve hrefs against base URLs (RFC 3986 reference resolution), in Arrow batches.
 
-    Link extraction resolves inside its own Python stage; this serves other link tables.
+    Link extraction resolves inside its own Python stage; this serves links stored elsewhere.
     """
     ship_package(df.sparkSession)
     return df.withColumn(out, _urljoin(F.col(base), F.col(href)))
@@ -154,3 +155,38 @@ def merge_seen_urls(seen: DataFrame, discovered: DataFrame) -> DataFrame:
 
 def update_seen_urls(pages: DataFrame, feeds: DataFrame, seen: DataFrame) -> DataFrame:
     return merge_seen_urls(seen, first_occurrences(delivered_links(pages, feeds)))
+
+
+def repair_seen_urls(seen: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The saved crawl state with full URLs only, one row each.
+
+    Older entries hold a link as it stood in the page. They are resolved against the root of
+    their source's site, and entries that turn out to be the same URL become one: the smallest
+    source, the earliest known time and the number of entries. Sources without a feed keep
+    their links as they are.
+    """
+    # One row per site.
+    roots = feeds.groupBy("source").agg(F.min(
+        F.concat(F.regexp_extract("url_template", r"^[^:]+://[^/?#]+", 0), F.lit("/"))).alias("root"))
+    full = F.col("url").startswith("http://") | F.col("url").startswith("https://")
+    whole, hrefs = seen.filter(full), seen.filter(~full).join(roots, "source", "left")
+    resolved = resolve_links(hrefs, base="root", href="url", out="resolved").withColumn("url", F.coalesce("resolved", "url"))
+    columns = ["url", "source", "first_seen"]
+    return whole.select(*columns).unionByName(resolved.select(*columns)).groupBy("url").agg(
+        F.min("source").alias("source"), F.min("first_seen").alias("first_seen"), F.count("*").alias("entries"))
+
+
+def link_outcomes(links: DataFrame, pages: DataFrame, extracted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each link with the first stage that lost it, or 'stored'.
+
+    links has url and source; extracted has url and title of the records taken from pages;
+    stored has the catalog's url. Each side is reduced to one row per URL before it is joined.
+    """
+    fetched = pages.groupBy("url").agg(F.bool_or(successful(pages)).alias("ok"))
+    titles = extracted.groupBy("url").agg(F.bool_or(is_admitted_title(strip_ws("title"))).alias("good"))
+    known = stored.select("url", F.lit(True).alias("stored")).distinct()
+    outcome = (
+        F.when(F.col("stored"), "stored").when(F.col("ok").isNull(), "unfetched").when(~F.col("ok"), "failed")
+        .when(F.col("good").isNull(), "unextracted").when(~F.col("good"), "rejected").otherwise("unstored"))
+    return links.join(fetched, "url", "left").join(titles, "url", "left").join(known, "url", "left").select(
+        "url", "source", outcome.alias("outcome"))

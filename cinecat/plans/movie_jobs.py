@@ -12,10 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cinecat.operators import approx, catalog, films, genres, insights, ratings, records, reports
+from cinecat.operators import approx, catalog, drift, films, genre_sets, genres, insights, ratings, records, reports
 from cinecat.operators.graph import genre_components as components
 from cinecat.schema import MOVIE_RECORDS_SCHEMA, RECORD_FIELDS
 from cinecat.session import run_dir
+from cinecat.sources import buckets as bucketed
 from cinecat.sources import versioned
 from cinecat.sources.tables import read_table
 from cinecat.sources.writers import write_json_lines, write_text
@@ -104,6 +105,25 @@ def merge_into_catalog(spark: SparkSession, admitted: DataFrame, root: str) -> D
     return spark.read.parquet(f"{version}/catalog")
 
 
+def merge_into_buckets(spark: SparkSession, admitted: DataFrame, root: str, buckets: int = 32) -> None:
+    """Merge admitted versions into a catalog stored in buckets by URL.
+
+    Only the buckets of the batch's URLs are read and written, so a small batch costs the same
+    however large the catalog is. buckets counts for a new catalog; an existing one keeps its own.
+    """
+    admitted = admitted.persist()
+    try:
+        buckets = bucketed.bucket_count(spark, root, buckets)
+        touched = {r[0] for r in admitted.select(bucketed.bucket_of("url", buckets)).distinct().collect()}
+        if touched:
+            stored = bucketed.read_buckets(spark, root, "catalog", catalog_schema(), touched)
+            ledger = bucketed.read_buckets(spark, root, "ledger", ledger_schema(), touched)
+            merged, ledger = catalog.merge_catalog(stored, ledger, admitted)
+            bucketed.replace_buckets({"catalog": merged, "ledger": ledger}, root, "url", buckets)
+    finally:
+        admitted.unpersist()
+
+
 def catalog_schema():
     from pyspark.sql import types as T
 
@@ -314,3 +334,15 @@ def unify_film_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def film_page_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return films.film_page_history(_records(spark, tables_dir))
+
+
+def extraction_drift(spark: SparkSession, tables_dir: str, min_score: float = 25.0) -> DataFrame:
+    return drift.extraction_drift(_records(spark, tables_dir), min_score)
+
+
+def person_filmographies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return films.person_filmographies(films.unify_film_catalog(_records(spark, tables_dir)))
+
+
+def frequent_genre_sets(spark: SparkSession, tables_dir: str, one_in: int = 200) -> DataFrame:
+    return genre_sets.frequent_genre_sets(normalize_genres(spark, tables_dir), one_in)

@@ -4,8 +4,9 @@ saved crawl state (seen_urls) under a tables folder."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinecat.operators import extract, fetch, insights, links, listings
+from cinecat.operators import catalog, extract, fetch, insights, links, listings
 from cinecat.schema import SEEN_URLS_SCHEMA
 from cinecat.session import run_dir
 from cinecat.sources import versioned
@@ -128,3 +129,21 @@ def film_list_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listings.fetch_referrers(_pages(spark, tables_dir), _feeds(spark, tables_dir))
+
+
+def repair_seen_urls(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Replace the saved crawl state with the repaired one, as a new table version."""
+    root = state_dir or run_dir(spark, "repaired_state")
+    return spark.read.parquet(versioned.commit(links.repair_seen_urls(_seen(spark, tables_dir), _feeds(spark, tables_dir)), root))
+
+
+def crawl_funnel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count each site's discovered links by outcome; links that are not stored are written too."""
+    out = out_dir or run_dir(spark, "crawl_funnel")
+    pages, feeds = _pages(spark, tables_dir), _feeds(spark, tables_dir)
+    stored = catalog.admitted_versions(read_table(spark, tables_dir, "movie_records"))
+    links.link_outcomes(links.new_links(pages, feeds), pages, extract.extract_records(pages), stored).write.parquet(
+        f"{out}/links")
+    found = spark.read.schema("url string, source string, outcome string").parquet(f"{out}/links")
+    found.filter("outcome != 'stored'").write.parquet(f"{out}/lost")
+    return found.groupBy("source", "outcome").agg(F.count("*").alias("urls"))

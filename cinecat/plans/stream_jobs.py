@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from cinecat.operators import extract, fetch, links
 from cinecat.operators.catalog import admitted_versions
-from cinecat.plans.movie_jobs import catalog_schema, merge_into_catalog
+from cinecat.plans.movie_jobs import catalog_schema, merge_into_buckets
 from cinecat.schema import EXTRACTED_SCHEMA, FETCHED_PAGES_SCHEMA
 from cinecat.session import run_dir
-from cinecat.sources import snapshots, versioned
+from cinecat.sources import buckets, snapshots, versioned
 from cinecat.sources.tables import read_table, stream_table
+from cinecat.streaming import frontier
 from cinecat.streaming import pipelines as P
-from cinecat.streaming.run import append_to, complete_to, each_batch
+from cinecat.streaming.run import append_to, complete_to, each_batch, rocksdb_state
 
 log = logging.getLogger(__name__)
 
@@ -93,15 +94,18 @@ def stream_progress(spark: SparkSession, tables_dir: str, target: int = 2000, wo
 
 def stream_catalog_upsert(spark: SparkSession, tables_dir: str, work: str | None = None,
                           records: DataFrame | None = None) -> DataFrame:
-    """Merge every micro-batch of snapshot records into the URL-keyed catalog."""
+    """Merge every micro-batch of snapshot records into the URL-keyed catalog.
+
+    A micro-batch rewrites only the buckets of its own URLs, and one that is run again after a
+    failure changes nothing."""
     w = _work(spark, "stream_catalog_upsert", work)
     src = records if records is not None else stream_table(spark, tables_dir, "movie_records")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_catalog(batch.sparkSession, admitted_versions(batch), f"{w}/catalog")
+        merge_into_buckets(batch.sparkSession, admitted_versions(batch), f"{w}/catalog")
 
     each_batch(src, merge, f"{w}/checkpoint")
-    return versioned.read_current(spark, f"{w}/catalog", catalog_schema(), "catalog")
+    return buckets.read_buckets(spark, f"{w}/catalog", "catalog", catalog_schema())
 
 
 INGESTED_FIELDS = ("title", "genres", "rating", "source", "url", "crawl_time")
@@ -149,10 +153,29 @@ def stream_crawl_from_pages(spark: SparkSession, tables_dir: str, cap: int | Non
     append_to(detail, f"{w}/fetches", f"{w}/checkpoints/fetches")
     movies = spark.read.schema(EXTRACTED_SCHEMA).parquet(f"{w}/movies")
     fetches = spark.read.schema("page_id bigint, url string, fetched_at timestamp").parquet(f"{w}/fetches")
-    frontier = spark.read.schema("url string, source string").parquet(f"{w}/frontier")
-    latest = fetch.latest_fetches(fetches).join(frontier.select("url"), "url", "left_semi").select("page_id")
+    found_links = spark.read.schema("url string, source string").parquet(f"{w}/frontier")
+    latest = fetch.latest_fetches(fetches).join(found_links.select("url"), "url", "left_semi").select("page_id")
     admitted = movies.join(latest, "page_id", "left_semi").groupBy("source").agg(F.count(F.lit(1)).alias("records"))
-    found = frontier.groupBy("source").agg(F.count(F.lit(1)).alias("links"))
+    found = found_links.groupBy("source").agg(F.count(F.lit(1)).alias("links"))
     return admitted.join(found, "source", "full_outer").select(
         "source", F.coalesce("records", F.lit(0)).alias("records"), F.coalesce("links", F.lit(0)).alias("links")
     )
+
+
+def stream_crawl_frontier(spark: SparkSession, tables_dir: str, work: str | None = None,
+                          pages: DataFrame | None = None) -> DataFrame:
+    """Keep the work list of a resumed crawl: which links to fetch, to retry, or to leave alone.
+
+    The stream starts from the repaired saved state and emits each link that it lacks once."""
+    w = _work(spark, "stream_crawl_frontier", work)
+    src = pages if pages is not None else stream_table(spark, tables_dir, "fetched_pages")
+    feeds = read_table(spark, tables_dir, "list_feeds")
+    saved = versioned.current_path(spark, f"{w}/saved") or versioned.commit(
+        links.repair_seen_urls(read_table(spark, tables_dir, "seen_urls"), feeds), f"{w}/saved")
+    state = spark.read.parquet(saved)
+    with rocksdb_state(spark):
+        append_to(frontier.discovered_links(src, feeds, state), f"{w}/discovered", f"{w}/checkpoints/discovered")
+    append_to(frontier.fetch_results(src), f"{w}/fetches", f"{w}/checkpoints/fetches")
+    return frontier.work_list(
+        state, spark.read.schema(frontier.DISCOVERED).parquet(f"{w}/discovered"),
+        spark.read.schema("page_id long, url string, ok boolean, retryable boolean").parquet(f"{w}/fetches"))

@@ -37,6 +37,12 @@ def _listed(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     return sorted(out)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder."""
+    fs, folder = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed version, or None."""
     done = [n for n, ok in _listed(spark, root) if ok]
