@@ -38,6 +38,8 @@ from cinecat.llm.common import gather_runs, lean, python_stages, schema_with, st
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text in a block, except that documents stay whole.
 BLOCK_CHARS = 6 << 20
+#: A task forgets the words it has encoded once it knows so many.
+KNOWN_WORDS = 300_000
 #: From this length on, a text's pre-tokens are taken one by one instead of listed.
 LONG_TEXT = 1 << 20
 
@@ -134,6 +136,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         known: dict[bytes, list[int]] = {}
         for batch in lean(batches):
             lengths_out, data_out = [], []
+            if len(known) > KNOWN_WORDS:
+                known.clear()
             for lengths, data in zip(batch.column("lengths").to_pylist(), batch.column("data").to_pylist(), strict=True):
                 data, ends = zstandard.decompress(data), starts_of(_unpacked(lengths)).tolist()
                 answers = []

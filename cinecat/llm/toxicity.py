@@ -32,7 +32,10 @@ PAD = 1 << BITS
 WIDTHS = (1, 2, 3)
 FILTERS = 6
 DIMS = 6
-#: The network is fitted on at most this many labelled documents, each of at most so many words.
+#: What is learnt from labels comes from at most this many documents, chosen by a hash of their id.
+LABELLED_DOCS = 50_000
+#: The network is fitted on at most this many of them. Those with more words than this are left
+#: to the word statistics, so that the driver's memory is bounded.
 SAMPLE_DOCS = 8_000
 SAMPLE_WORDS = 2_000
 #: A word bucket is informative once this many labelled documents contain it.
@@ -147,8 +150,8 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets, lengths = word_buckets(texts)
         ends = starts_of(lengths)
         packed = [buckets[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("lang"), pa.array(packed, pa.binary())], ["doc_id", "lang", "words"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(packed, pa.binary())],
+                                         ["doc_id", "label", "words"])
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,14 +164,23 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, counts[:, found])], ["bucket", "clean", "toxic"])
 
 
-def _labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Word buckets of the labelled documents: doc_id, lang, words, label (0 or 1)."""
+def _known(labels: DataFrame) -> DataFrame:
+    """Each labelled document's id once, with its label."""
+    return labels.filter("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+
+
+def _labelled_words(docs: DataFrame, known: DataFrame, size: int) -> DataFrame:
+    """Word buckets of at most `size` labelled documents: doc_id, label, words.
+
+    A bound on the hash of the ids leaves few more than `size` of them before they are
+    sorted, and only their ids and labels are sent around, so no text is shuffled.
+    """
     python_stages(docs.sparkSession)
-    known = labels.filter("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(
-        F.max("label").cast("int").alias("label"))
-    hashed = docs.select("doc_id", "lang", "text").filter("doc_id is not null").mapInArrow(
-        _hashed, docs.select("doc_id", "lang").schema.add("words", "binary"))
-    return stored(hashed.join(known, "doc_id"), "toxicity-labelled")
+    key = F.xxhash64("doc_id")
+    share = min(1.0, 1.2 * size / max(known.count(), 1))
+    chosen = known.filter(key <= min(int(2**64 * share) - 2**63, 2**63 - 1)).orderBy(key, "doc_id").limit(size)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return stored(texts.mapInArrow(_hashed, texts.drop("text").schema.add("words", "binary")), "toxicity-labelled")
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> TextCnn:
@@ -178,7 +190,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> T
     twice is toxic if any label says so. Without labelled documents the model scores every
     text alike, at a low score.
     """
-    labelled = _labelled_words(docs, labels)
+    known = _known(labels)
+    labelled = _labelled_words(docs, known, max(LABELLED_DOCS, sample_docs))
     counts = labelled.select("words", "label").mapInArrow(_document_counts, "bucket long, clean long, toxic long")
     totals = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     frequent = counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).filter(
@@ -192,7 +205,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> T
         F.xxhash64("doc_id"), "doc_id", "words").limit(sample_docs).select("words", "label").toArrow()
     texts = [np.frombuffer(w, np.uint32) for w in sample["words"].to_pylist()]
     model = train(TextCnn.start(log_odds), texts, sample["label"].to_numpy().astype(np.float32))
-    model.thresholds = calibrate(_scored(labelled, model, packed=True))
+    scored = _scored(docs.select("doc_id", "lang", "text"), model).filter("doc_id is not null")
+    model.thresholds = calibrate(scored.join(known, "doc_id"))
     return model
 
 
@@ -220,25 +234,17 @@ def calibrate(scored: DataFrame, bins: int = 200) -> dict[str | None, float]:
     return {None: 0.5} | out
 
 
-def _scored(rows: DataFrame, model: TextCnn, packed: bool = False) -> DataFrame:
-    """Add the score to rows holding a text, or the packed word buckets of one."""
-    spark = rows.sparkSession
-    column = "words" if packed else "text"
-    shared = spark.sparkContext.broadcast(model)  # one embedding table of fixed size
+def _scored(rows: DataFrame, model: TextCnn) -> DataFrame:
+    """Replace the text of rows by its score."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)  # one embedding table of fixed size
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if packed:
-                parts = [np.frombuffer(w, np.uint32) for w in batch.column(column).to_pylist()]
-                buckets = np.concatenate(parts) if parts else np.zeros(0, np.uint32)
-                lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-            else:
-                buckets, lengths = word_buckets([t or "" for t in batch.column(column).to_pylist()])
-            rest = batch.drop_columns([column])
-            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(shared.value.scores(buckets, lengths))],
+        for batch, texts in text_batches(batches):
+            rest = batch.drop_columns(["text"])
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(shared.value.scores(*word_buckets(texts)))],
                                              [*rest.schema.names, "score"])
 
-    return rows.mapInArrow(score, rows.drop(column).schema.add("score", "double"))
+    return rows.mapInArrow(score, rows.drop("text").schema.add("score", "double"))
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
@@ -261,7 +267,6 @@ def language_threshold(lang: str, model: TextCnn) -> Column:
 def drop_toxic(docs: DataFrame, model: TextCnn) -> DataFrame:
     """The documents that aren't toxic, with all their columns, scored in the same pass."""
     python_stages(docs.sparkSession)
-    clear = docs.withColumn("_text", F.col("text")).withColumnRenamed("text", "_kept").withColumnRenamed("_text", "text")
-    scored = _scored(clear, model)
-    return scored.filter(F.col("score") < language_threshold("lang", model)).select(
-        *[F.col("_kept" if c == "text" else c).alias(c) for c in docs.columns])
+    # All columns travel as one, so none of them can have the name of another.
+    scored = _scored(docs.select(F.struct(*docs.columns).alias("document"), "lang", "text"), model)
+    return scored.filter(F.col("score") < language_threshold("lang", model)).select("document.*")

@@ -157,3 +157,21 @@ def test_missed_mentions_are_added(spark):
     assert ("card", number, True) in got[500] and ("card", number, False) in got[500] and ("ip", "62.1.2.3", False) in got[500]
     assert all(not added for i in range(200) for _, _, added in got[i])
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_toxic_documents_go_whatever_their_columns_are_called(spark):
+    # Made-up texts; the columns have names that the operator uses itself.
+    rows = [(i, "vile awful slur " * 5 if i % 4 == 0 else "calm kind words " * 5, "en", float(i), "x", i) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, document string, label int")
+    model = toxicity.fit(docs, docs.select("doc_id", (docs.doc_id % 4 == 0).cast("int").alias("label")))
+    kept = toxicity.drop_toxic(docs, model)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [r for r in rows if r[0] % 4]
+
+
+def test_learning_stops_at_the_asked_number_of_documents(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"word{i}") for i in range(3_000)], "doc_id long, text string")
+    known = toxicity._known(docs.selectExpr("doc_id", "0 as label"))
+    chosen = toxicity._labelled_words(docs, known, 500)
+    assert chosen.count() == chosen.select("doc_id").distinct().count() == 500
+    assert toxicity._labelled_words(docs, known, 5_000).count() == 3_000
