@@ -181,3 +181,24 @@ def test_resolve_links_follows_reference_resolution(spark):
     df = spark.createDataFrame(rows, "page_url string, href string")
     got = [r.url for r in links.resolve_links(df).orderBy("page_url", "href").collect()]
     assert sorted(got, key=str) == sorted(["http://a.test/b/g", "http://g", "http://a.test/b/?y", "javascript:void(0)", None], key=str)
+
+
+def test_a_page_whose_extraction_raises_is_reported_and_others_stay(monkeypatch):
+    import pyarrow as pa
+
+    from cinecat.functions import html
+    from cinecat.operators import extract
+
+    parse = html.parse
+
+    def fragile(text):
+        if "broken" in text:
+            raise ValueError("no such markup")
+        return parse(text)
+
+    monkeypatch.setattr(html, "parse", fragile)
+    batch = pa.RecordBatch.from_pydict({
+        "page_id": [1, 2, 3], "url": ["a", "b", "c"], "source": ["maoyan"] * 3, "html": ["<p>x</p>", "<p>broken</p>", "<p>y</p>"]})
+    (out,) = extract.raw_extract(iter([batch]))
+    assert out.column("page_id").to_pylist() == [1, 2, 3]
+    assert out.column("error").to_pylist() == [None, "ValueError: no such markup", None]
