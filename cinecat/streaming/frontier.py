@@ -18,28 +18,36 @@ MOST_ATTEMPTS = 4
 _SAVED = -(2**63)
 
 
-class FirstOccurrence(StatefulProcessor):
-    """Remembers where each URL stood first, and reports URLs when they are new.
+def first_occurrence() -> StatefulProcessor:
+    """The state of each URL.
 
-    A page that arrives late may hold an earlier occurrence under another site. That is
-    reported as well, but not as new.
+    The class is local, so that Spark sends it as a whole: the process that prepares stateful
+    queries need not find this package.
     """
+    class FirstOccurrence(StatefulProcessor):
+        """Remembers where each URL stood first, and reports URLs when they are new.
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.first = handle.getValueState("first", "page_id long, pos int")
+        A page that arrives late may hold an earlier occurrence under another site. That is
+        reported as well, but not as new.
+        """
 
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.first.update((_SAVED, 0))
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.first = handle.getValueState("first", "page_id long, pos int")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        known = self.first.get()
-        page_id, pos, source = min((r.page_id, r.pos, r.source) for r in rows)
-        if known is None or (page_id, pos) < tuple(known):
-            self.first.update((page_id, pos))
-            yield Row(url=key[0], source=source, page_id=page_id, pos=pos, new=known is None)
+        def handleInitialState(self, key, initialState, timerValues) -> None:
+            self.first.update((_SAVED, 0))
 
-    def close(self) -> None:
-        pass
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+            known = self.first.get()
+            page_id, pos, source = min((r.page_id, r.pos, r.source) for r in rows)
+            if known is None or (page_id, pos) < tuple(known):
+                self.first.update((page_id, pos))
+                yield Row(url=key[0], source=source, page_id=page_id, pos=pos, new=known is None)
+
+        def close(self) -> None:
+            pass
+
+    return FirstOccurrence()
 
 
 DISCOVERED = "url string, source string, page_id long, pos int, new boolean"
@@ -54,7 +62,7 @@ def discovered_links(pages: DataFrame, feeds: DataFrame, saved: DataFrame) -> Da
     """
     found = filter_links(link_rows(list_pages(pages, feeds)).filter("error is null")).select("url", "source", "page_id", "pos")
     return found.groupBy("url").transformWithState(
-        FirstOccurrence(), DISCOVERED, outputMode="Append", timeMode="None", initialState=saved.select("url").groupBy("url"))
+        first_occurrence(), DISCOVERED, outputMode="Append", timeMode="None", initialState=saved.select("url").groupBy("url"))
 
 
 def fetch_results(pages: DataFrame) -> DataFrame:
