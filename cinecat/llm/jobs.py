@@ -44,7 +44,9 @@ def token_id_files(spark: SparkSession, tables: str, tokenizers: str | None = No
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Rule statistics of every document, and whether it is kept."""
     labels = table(spark, tables, "labels").select("doc_id", F.col("quality").alias("label"))
-    return quality.judge_quality(table(spark, tables, "documents"), labels)
+    judged = quality.judge_quality(table(spark, tables, "documents"), labels)
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(c for c in judged.columns if c not in first))
 
 
 def nearest_vectors(spark: SparkSession, tables: str, k: int = 20, every: int = 20) -> DataFrame:
