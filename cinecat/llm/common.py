@@ -70,6 +70,16 @@ def numbered(rows: DataFrame, order: list[Column], by: str | None = None) -> Dat
         *rows.columns, (F.col("_place") + F.col("_shift")).alias("rank"), "size")
 
 
+def sampled(rows: DataFrame, key: Column, size: int) -> DataFrame:
+    """At most size rows, those with the smallest keys; key is a 64-bit hash.
+
+    A bound on the key leaves few more rows than asked for before they are sorted, so the task
+    that puts them in order gets a share of the sample from each part of the table.
+    """
+    share = min(1.0, 1.2 * size / max(rows.count(), 1))
+    return rows.filter(key <= min(int(2**64 * share) - 2**63, 2**63 - 1)).orderBy(key).limit(size)
+
+
 def schema_with(df: DataFrame, **columns: str) -> StructType:
     """The schema of df with more columns behind, given by name and type."""
     out = StructType(list(df.schema.fields))

@@ -24,8 +24,10 @@ from xxhash import xxh64_intdigest
 
 from cinecat.llm.common import python_stages, schema_with, stored, text_batches
 
-#: Shorter lines are never dropped: a few words in common don't make a passage.
-MIN_WORDS = 5
+#: A line with fewer words, and fewer bytes of UTF-8 in them, is short: texts keep it even if
+#: it repeats, as a few words in common don't make a passage. Bytes count for scripts that
+#: don't part their words.
+MIN_WORDS, MIN_BYTES = 5, 60
 #: Shorter lines only repeat when they are equal.
 EDIT_WORDS = 10
 #: Size of the bitmap of shared halves: 2^26 bits are 8 MB.
@@ -90,13 +92,17 @@ def within_one_edit(a: list[str], b: list[str]) -> bool:
 
 
 def _split(text: str) -> Iterator[tuple[int, list[bytes]]]:
-    """Number and words of each line that is long enough to count."""
+    """Number and words of each line that has any."""
     for number, line in enumerate(text.encode("utf-8", "replace").split(b"\n")):
         words = line.split()
-        if len(words) >= MIN_WORDS:
+        if words:
             yield number, words
 
 
+def is_short(words: list[bytes]) -> bool:
+    return len(words) < MIN_WORDS and sum(map(len, words)) < MIN_BYTES
+
+
 def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in text_batches(batches):
         found = {(key, line_key(words)) for t in texts for _, words in _split(t) if len(words) >= EDIT_WORDS
@@ -133,7 +139,7 @@ def _order() -> Column:
 
 
 def _all_lines(docs: DataFrame) -> DataFrame:
-    """Every line that counts: doc_id, text_hash, line, line_key; words and shared where variants are due."""
+    """Every line with a word: doc_id, text_hash, line, line_key, short; words and shared where variants are due."""
     bitmap = docs.sparkSession.sparkContext.broadcast(_shared_halves(docs))
 
     def shared_half(key: int) -> bool:
@@ -142,7 +148,7 @@ def _all_lines(docs: DataFrame) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches):
-            rows, numbers, keys, shared, kept = [], [], [], [], []
+            rows, numbers, keys, short, shared, kept = [], [], [], [], [], []
             for row, text in enumerate(texts):
                 for number, words in _split(text):
                     halves = half_keys(words) if len(words) >= EDIT_WORDS else []
@@ -150,14 +156,15 @@ def _all_lines(docs: DataFrame) -> DataFrame:
                     rows.append(row)
                     numbers.append(number)
                     keys.append(line_key(words))
+                    short.append(is_short(words))
                     shared.append(flags)
                     kept.append(b" ".join(words).decode("utf-8", "replace") if flags else None)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "text_hash")),
-                 pa.array(numbers, pa.int32()), _signed(keys), pa.array(shared, pa.int32()), pa.array(kept, pa.string())],
-                ["doc_id", "text_hash", "line", "line_key", "shared", "words"])
+                 pa.array(numbers, pa.int32()), _signed(keys), pa.array(short, pa.bool_()), pa.array(shared, pa.int32()), pa.array(kept, pa.string())],
+                ["doc_id", "text_hash", "line", "line_key", "short", "shared", "words"])
 
-    schema = schema_with(docs.select("doc_id"), text_hash="long", line="integer", line_key="long", shared="integer", words="string")
+    schema = schema_with(docs.select("doc_id"), text_hash="long", line="integer", line_key="long", short="boolean", shared="integer", words="string")
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     return stored(rows.mapInArrow(split, schema), "line-dedup-lines")
 
@@ -202,23 +209,24 @@ def _edited_lines(lines: DataFrame) -> DataFrame:
 
 
 def _verdicts(docs: DataFrame) -> DataFrame:
-    """doc_id, text_hash, line and kept of every line that counts."""
+    """doc_id, text_hash, line, kept and short of every line with a word."""
     python_stages(docs.sparkSession)
     lines = _all_lines(docs)
     firsts = lines.groupBy("line_key").agg(F.min(_order()).alias("first"))
-    known = firsts.join(_edited_lines(lines), "line_key", "left").select(
-        "line_key", "first", F.col("earlier").isNotNull().alias("edited"))
-    # An edited line is dropped wherever it comes after the line that it resembles.
-    return lines.join(known, "line_key").select(
-        "doc_id", "text_hash", "line", (~F.col("edited") & (_order() == F.col("first"))).alias("kept"))
+    # An edited line is dropped wherever it comes after the line that it resembles. The others
+    # are found by their first place, so a line that is everywhere meets in no single task.
+    kept = firsts.join(_edited_lines(lines), "line_key", "left_anti").select("first")
+    return lines.withColumn("at", _order()).join(kept, F.col("at") == F.col("first"), "left").select(
+        "doc_id", "text_hash", "line", F.col("first").isNotNull().alias("kept"), "short")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """One row per line of at least MIN_WORDS words: doc_id, line (from 0) and kept.
+    """One row per line with a word: doc_id, line (from 0), kept and short.
 
     A line is kept unless an earlier one, by doc_id and line number, has the same words or,
     from EDIT_WORDS words on, all but one edit of them; white space doesn't matter. An
-    earlier line counts even if it is dropped itself. NULL and empty texts have no lines.
+    earlier line counts even if it is dropped itself. short marks lines that texts keep even
+    if they repeat, like a heading or an answer. NULL and empty texts have no lines.
     Documents without an id come last; they and rows that repeat a doc_id are ordered by a
     hash of their text. Only rows equal in doc_id and text keep or lose a line together.
     Other columns are ignored.
@@ -227,15 +235,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The documents without their repeated lines, with all their columns.
+    """The documents without their repeated lines, short ones aside, with all their columns.
 
     A document that loses its last word this way is dropped. Other texts, NULL ones too,
     stay as they are.
     """
-    gone = _verdicts(docs).filter("not kept").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+    gone = _verdicts(docs).filter("not kept and not short").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.collect_set("line").alias("_gone"))
-    rest = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
+    # Line numbers are compared as sets: a text may have very many lines.
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
+    rest = F.transform(numbers, lambda i: F.get("_lines", i))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    joined = docs.join(gone, same, "left").withColumn(
+    joined = docs.join(gone, same, "left").withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split("text", "\n"))).withColumn(
         "text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
     return joined.filter(F.col("_gone").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)

@@ -100,13 +100,13 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_e
 
     A document taken several times appears as several rows. Documents stay whole: the one at
     the cut of its source is kept in full. Documents without words are never taken.
-    Rows are told apart by doc_id, source and size, so repeated rows all get the same number
-    of copies.
+    Rows are told apart by source and a hash of doc_id and text, so a source keeps to its
+    budget even if documents have no ids; rows equal in all three get the same number of copies.
     """
-    mix = mix_sources(docs, word_count("text"), weights, max_epochs).filter("taken > 0")
-    copies = mix.groupBy("doc_id", F.col("size").alias("_size"), F.col("source").alias("_source")).agg(
-        F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_copies")).withColumnRenamed("doc_id", "_id")
-    same = docs["doc_id"].eqNullSafe(copies["_id"]) & docs["source"].eqNullSafe(copies["_source"]) & (
-        word_count(docs["text"]) == copies["_size"])
+    name = F.xxhash64("doc_id", "text")
+    mix = mix_sources(docs.withColumn("doc_id", name), word_count("text"), weights, max_epochs).filter("taken > 0")
+    copies = mix.groupBy(F.col("doc_id").alias("_name"), F.col("source").alias("_source")).agg(
+        F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
+    same = (name == F.col("_name")) & docs["source"].eqNullSafe(copies["_source"])
     return docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(
         *[docs[c] for c in docs.columns])

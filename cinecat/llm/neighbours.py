@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinecat.llm.common import python_stages, schema_with, stored
+from cinecat.llm.common import python_stages, sampled, schema_with, stored
 
 CENTROIDS = 64
 #: Vectors that the centroids and the share to search are fitted on, and queries among them.
@@ -150,7 +150,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     equal = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = stored(rows.withColumn("n", F.row_number().over(equal)).filter(F.col("n") <= k + 1).groupBy("embedding").agg(
         F.min("vec_id").alias("name"), F.sort_array(F.collect_list("vec_id")).alias("ids")), "neighbours-distinct")
-    sample = distinct.orderBy(F.xxhash64("name"), "name").limit(SAMPLE).select("embedding").toArrow()["embedding"].combine_chunks()
+    sample = sampled(distinct, F.xxhash64("name"), SAMPLE).select("embedding").toArrow()["embedding"].combine_chunks()
     if not len(sample):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     index = spark.sparkContext.broadcast(fit(_matrix(sample), k))  # centroids: of fixed size
@@ -199,16 +199,18 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
             asked_, held = _matrix(left["embedding"].combine_chunks()), _matrix(right["embedding"].combine_chunks())
             seconds = np.stack([np.unpackbits(np.frombuffer(b, np.uint8)) for b in left["seconds"].to_pylist()]).astype(bool)
             two, names = right["two"].to_numpy(), right["name"].to_numpy()
+            # How far rounding may move a product, well above what it does.
+            slack = 1e-12 * np.linalg.norm(asked_, axis=1) * np.linalg.norm(held, axis=1).max()
             for at in range(0, len(queries), 512):
                 some = slice(at, at + 512)
                 scores = np.where(seconds[some][:, two], asked_[some] @ held.T, -np.inf)
-                # A few more than needed, so that rounding in the product can't lose a tie.
-                best = _top(scores, k + 9)
-                row = np.repeat(np.arange(len(best)), best.shape[1])
-                best = best.ravel()
-                real = np.isfinite(scores[row, best])
-                row, best = row[real] + at, best[real]
-                out.append((queries[row], names[best], _products(asked_, held, row, best)))
+                # All that tie with the last one needed, then the smallest ids among them.
+                last = -np.partition(-scores, k, axis=1)[:, k] if k < rows_ else np.full(len(scores), -np.inf)
+                row, best = np.nonzero((scores >= (last - slack[some])[:, None]) & np.isfinite(scores))
+                exact = _products(asked_, held, row + at, best)
+                order = np.lexsort((names[best], -exact, row))
+                order = order[np.arange(len(row)) - np.searchsorted(row, row) <= k]
+                out.append((queries[row[order] + at], names[best[order]], exact[order]))
         columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.table(dict(zip(("query", "name", "score"), columns, strict=True)))
 

@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinecat.llm.common import python_stages, text_batches
+from cinecat.llm.common import python_stages, sampled, text_batches
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents that the field is fitted on, and characters of each at most.
-SAMPLE, SAMPLE_CHARS = 6_000, 20_000
+#: Documents that the field is fitted on at most, and the number of their words that is enough.
+SAMPLE, SAMPLE_WORDS = 6_000, 500_000
 #: Probability from which on a word becomes a span.
 CONFIDENT = 0.9
 ROUNDS = 10
@@ -194,16 +194,18 @@ def train(graph: Graph, rounds: int = 300, rate: float = 0.5, decay: float = 1e-
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE) -> Field:
-    """Train on at most sample documents with a digit or '@', chosen by a hash of doc_id.
+    """Train on at most sample documents with a digit or '@', chosen by a hash.
 
-    Only the first SAMPLE_CHARS characters of a sampled document are learnt from; scoring
-    reads whole texts.
+    They are learnt from as a whole, one after the other, until they have given SAMPLE_WORDS
+    words with a digit or '@'.
     """
-    chosen = docs.filter(F.col("text").rlike("[0-9@]")).select(
-        F.xxhash64("doc_id").alias("key"), F.substring("text", 1, SAMPLE_CHARS).alias("text")).orderBy("key", "text").limit(sample)
+    signed = docs.filter(F.col("text").rlike("[0-9@]")).select("doc_id", "text")
+    chosen = sampled(signed, F.xxhash64("doc_id", "text"), sample)
     graph = Graph()
     for number, row in enumerate(chosen.toLocalIterator()):
         graph.add(number, row["text"], pattern_spans(row["text"]))
+        if len(graph.words) >= SAMPLE_WORDS:
+            break
     return train(graph)
 
 

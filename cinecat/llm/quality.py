@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinecat.llm.common import python_stages, schema_with, stored, text_batches
+from cinecat.llm.common import python_stages, sampled, schema_with, stored, text_batches
 
 #: Texts of fewer words, or with a larger share of repeated ones, fail the fixed rules.
 MIN_WORDS = 50
@@ -173,7 +173,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = TREES *
     other columns are ignored.
     """
     statistics = stored(rule_statistics(docs), "quality-statistics")
-    sample = statistics.filter("not base_failed").orderBy(F.xxhash64("doc_id", *COUNTS)).limit(sample_rows).select(*COUNTS).toArrow()
+    sample = sampled(statistics.filter("not base_failed"), F.xxhash64("doc_id", *COUNTS), sample_rows).select(*COUNTS).toArrow()
     forest = IsolationForest(features({c: sample[c].to_numpy() for c in COUNTS}))
     scored = stored(with_anomaly(statistics, forest), "quality-scores")
     threshold = anomaly_threshold(scored, labels)

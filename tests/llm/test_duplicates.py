@@ -41,7 +41,7 @@ def test_lines_equal_brute_force(spark):
     for row in sorted(docs.collect(), key=lambda r: (r.doc_id is None, r.doc_id)):
         for number, line in enumerate((row.text or "").split("\n")):
             words = line.split()
-            if len(words) >= lines.MIN_WORDS:
+            if words:
                 wanted[row.doc_id, number] = not any(
                     words == w or min(len(words), len(w)) >= lines.EDIT_WORDS and lines.within_one_edit(words, w) for w in seen)
                 seen.append(words)
@@ -57,6 +57,20 @@ def test_documents_lose_repeated_lines_only(spark):
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_are_judged_but_stay_in_texts(spark):
+    unspaced = "這一行文字沒有空格但是足夠長所以重複出現時會被刪除"
+    docs = made(spark, [f"Yes.\n{unspaced}", f"Yes.\nAll rights reserved.\n{unspaced}"])
+    assert {(r.doc_id, r.line): (r.kept, r.short) for r in lines.repeated_lines(docs).collect() if r.doc_id is not None} == {
+        (0, 0): (True, True), (0, 1): (True, False), (1, 0): (False, True), (1, 1): (True, True), (1, 2): (False, False)}
+    assert [r.text for r in lines.drop_repeated_lines(docs).filter("doc_id = 1").collect()] == ["Yes.\nAll rights reserved."]
+
+
+def test_a_text_of_very_many_repeated_lines(spark):
+    text = "\n".join(["one two three four five six"] * 200_000 + ["the last line is another one"])
+    assert [r.text for r in lines.drop_repeated_lines(made(spark, [text])).filter("doc_id = 0").collect()] == [
+        "one two three four five six\nthe last line is another one"]
+
+
 def test_documents_that_share_an_id_or_have_none_lose_their_own_lines_only(spark):
     shared = "one two three four five six"
     for doc_id in (None, 7, -(2**63), 2**63 - 1):
@@ -135,6 +149,13 @@ def test_mix_meets_its_targets(spark):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(docs.repartition(7), mixing.word_count("text")).collect()))
 
 
+def test_budgets_hold_without_ids(spark):
+    rows = [(None, f"text {i} " + "w " * 48, "a" if i % 3 else "b") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = {r.source: r.n for r in mixing.mixed_documents(docs).groupBy("source").agg(F.sum(mixing.word_count("text")).alias("n")).collect()}
+    assert 10_000 <= words["a"] < 10_050 and 20_000 <= words["b"] < 20_050
+
+
 def test_mix_of_nothing(spark):
     assert mixing.mixed_documents(made(spark, []).limit(0)).count() == 0
     empty = mixing.mix_sources(made(spark, ["", None]).filter("doc_id is not null"), mixing.word_count("text")).collect()

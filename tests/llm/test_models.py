@@ -87,6 +87,21 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(rows.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_ties_go_to_smaller_ids(spark, monkeypatch):
+    # Vectors of few different products, with every cell searched.
+    fit = neighbours.fit
+    monkeypatch.setattr(neighbours, "fit", lambda sample, k: fit(sample, k, recall=1.0))
+    vectors = np.array([[1.0] * 10 + [i >> b & 1 for b in range(10)] for i in np.random.default_rng(6).permutation(1024)], float)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest(rows, F.col("vec_id") % 20 == 0, 10).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for query, mine in got.items():
+        scores = vectors @ vectors[query]
+        assert mine == [i for i in np.lexsort((np.arange(1024), -scores)).tolist() if i != query][:10]
+    assert len(got) == 52
+
+
 def test_urls_follow_rules_and_models(spark):
     rng = random.Random(5)
     rows = [(i, f"http://{rng.choice(['good', 'fine'])}{rng.randint(0, 99)}.a.com/news/{i}" if i % 2 else
