@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cinecat.operators import approx, catalog, drift, films, genre_sets, genres, insights, people, ratings, records, reports
+from cinecat.operators import approx, catalog, drift, films, genre_sets, genres, insights, people, ratings, records, reports, similar
 from cinecat.operators.graph import genre_components as components
 from cinecat.schema import MOVIE_RECORDS_SCHEMA, RECORD_FIELDS
 from cinecat.session import run_dir
@@ -350,3 +350,7 @@ def frequent_genre_sets(spark: SparkSession, tables_dir: str, one_in: int = 200)
 
 def central_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.central_people(films.unify_film_catalog(_records(spark, tables_dir)))
+
+
+def similar_films(spark: SparkSession, tables_dir: str, places: int = 10) -> DataFrame:
+    return similar.similar_films(films.unify_film_catalog(_records(spark, tables_dir)), places)
