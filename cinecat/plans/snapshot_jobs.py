@@ -58,7 +58,7 @@ def publish_latest_snapshot(spark: SparkSession, tables_dir: str, target_dir: st
     """
     target = target_dir or run_dir(spark, "published")
     newest = snapshots.newest_candidate(_files(spark, tables_dir))
-    snapshots.allow_repeated_keys(newest)
+    snapshots.allow_repeated_keys(newest.sparkSession)
     report = newest.select("path", "name", snapshots.element_count("body").alias("records"), F.col("size").alias("bytes"))
     report.write.mode("overwrite").parquet(f"{target}/_report")
     report = spark.read.parquet(f"{target}/_report")

@@ -12,7 +12,7 @@ files) mark a file unreadable instead and carry on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecat.functions.text import is_snapshot_name
@@ -58,8 +58,8 @@ def parsed_array(body: str | Column = "body") -> Column:
     return F.when(F.size(both) == 2, F.get(both, 0))
 
 
-def allow_repeated_keys(files: DataFrame) -> None:
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def allow_repeated_keys(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def is_object(element: Column) -> Column:
@@ -72,7 +72,7 @@ def readable(body: str | Column = "body") -> Column:
     return F.coalesce(arr.isNotNull() & F.forall(arr, is_object), F.lit(False))
 
 
-def _field(element: Column, name: str, strict: bool) -> Column:
+def record_field(element: Column, name: str, strict: bool) -> Column:
     raw = F.variant_get(element, f"$.{name}", "variant") if strict else None
     typed = "array<string>" if name in LIST_FIELDS else "string"
     value = F.try_variant_get(element, f"$.{name}", typed)
@@ -94,7 +94,7 @@ def parse_records(files: DataFrame, strict: bool, fields: tuple[str, ...] = RECO
     type fails the job. Otherwise unreadable files yield no rows. With any_element, elements
     that are not objects count as records without fields.
     """
-    allow_repeated_keys(files)
+    allow_repeated_keys(files.sparkSession)
     if strict:
         arr = parsed_array("body")
         checked = F.when(arr.isNull(), F.raise_error(F.lit("snapshot is not a valid JSON array"))).when(
@@ -111,7 +111,7 @@ def parse_records(files: DataFrame, strict: bool, fields: tuple[str, ...] = RECO
         elements = with_arr.select(*keep, F.posexplode_outer("arr").alias("seq", "e")).filter(F.col("seq").isNotNull())
     else:
         elements = with_arr.select(*keep, F.posexplode("arr").alias("seq", "e"))
-    return elements.select(*keep, F.col("seq").cast("long"), *[_field(F.col("e"), f, strict) for f in fields])
+    return elements.select(*keep, F.col("seq").cast("long"), *[record_field(F.col("e"), f, strict) for f in fields])
 
 
 def read_movies(files: DataFrame, path: str) -> DataFrame:
@@ -128,7 +128,7 @@ def latest_snapshot(files: DataFrame, name: str | None = None) -> DataFrame:
 
 def snapshot_status(files: DataFrame) -> DataFrame:
     """Per snapshot file: whether it is readable and, if so, its number of records."""
-    allow_repeated_keys(files)
+    allow_repeated_keys(files.sparkSession)
     parsed = snapshot_candidates(files).select("path", parsed_array("body").alias("arr"))
     ok = F.coalesce(F.col("arr").isNotNull() & F.forall("arr", is_object), F.lit(False))
     return parsed.select("path", ok.alias("ok"), F.when(ok, F.size("arr").cast("long")).alias("records"))
