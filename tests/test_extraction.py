@@ -3,6 +3,7 @@
 The page markup below is made up for the tests, in the layout of each site.
 """
 
+import pyarrow as pa
 import pytest
 
 from builders import feeds, pages
@@ -202,3 +203,15 @@ def test_a_page_whose_extraction_raises_is_reported_and_others_stay(monkeypatch)
     (out,) = extract.raw_extract(iter([batch]))
     assert out.column("page_id").to_pylist() == [1, 2, 3]
     assert out.column("error").to_pylist() == [None, "ValueError: no such markup", None]
+
+
+def test_results_of_large_pages_leave_the_worker_a_few_at_a_time():
+    page = "<ul>" + "<li><a href='/f/1'>x</a></li>" * 10_000 + "</ul>"
+    many = 12
+    batch = pa.RecordBatch.from_pydict({
+        "page_id": list(range(many)), "url": ["http://x.test/"] * many, "html": [page] * many, "link_selectors": [["li a"]] * many,
+        "source": ["mtime"] * many, "feed": ["f"] * many, "link_prefix": pa.nulls(many, pa.string()), "fetched_us": [0] * many})
+    sizes = [out.num_rows for out in extract.raw_links(iter([batch]))]
+    assert sum(sizes) == many * 10_000 and max(sizes) <= 40_000
+    films = [out.column("page_id").to_pylist() for out in extract.raw_extract(iter([batch]))]
+    assert sum(films, []) == list(range(many)) and len(films) == len(sizes)
