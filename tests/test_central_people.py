@@ -42,3 +42,10 @@ def test_people_without_links_share_alike(spark):
     films = spark.createDataFrame([("a", ["x"], None), ("b", None, ["y"]), ("c", ["y"], ["y"])], FILM)
     assert sorted((r.person, r.films, round(r.score, 12)) for r in central_people(films).collect()) == [("x", 1, 0.5), ("y", 2, 0.5)]
     assert central_people(films.limit(0)).count() == 0
+
+
+def test_films_are_told_apart_without_their_urls(spark):
+    rows = [(None, ["a"], ["b"]), (None, ["b"], ["c"]), ("u", ["c"], ["d"]), ("u", None, ["a", "d", "e"])]
+    wanted = solved([{*(d or []), *a} for _, d, a in rows])
+    got = {r.person: r.score for r in central_people(spark.createDataFrame(rows, FILM)).collect()}
+    assert got.keys() == wanted.keys() and all(abs(got[p] / s - 1) < 1e-6 for p, (_, s) in wanted.items())
